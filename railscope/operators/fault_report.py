@@ -119,3 +119,19 @@ def expand_rollups(fine: DataFrame, family: FaultFamily, by: str) -> DataFrame:
                 .where(F.col("_g.period").isNotNull())
                 .select("_g.grain", "_g.period", f"_g.{by}", *names))
     return expanded.groupBy("grain", "period", by).agg(*[F.sum(n).cast("bigint").alias(n) for n in names])
+
+
+def rollup_rows(df: DataFrame, by: str) -> DataFrame:
+    """Each row once per (grain, period, ``by``) it counts in: six rows at most.
+
+    For streams, where one aggregation must do all the work.  ``by`` is NULL
+    on the network-wide copies.
+    """
+    variants = []
+    for grain, length in GRAINS:
+        period = time_key("data_time", length)
+        for scope in (F.lit(None).cast("string"), F.col(by)):
+            variants.append(F.struct(F.lit(grain).alias("grain"), period.alias("period"), scope.alias("_by")))
+    return (df.withColumn("_g", F.explode(F.array(*variants))).where(F.col("_g.period").isNotNull())
+            .withColumn("grain", F.col("_g.grain")).withColumn("period", F.col("_g.period"))
+            .withColumn("_rollup_by", F.col("_g._by")).drop("_g"))
