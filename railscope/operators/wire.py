@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from railscope.schema import TELEMETRY_FIELDS
+from railscope.session import ship_package
 
 DATA_MESSAGE = 1
 
@@ -111,6 +112,7 @@ def encode_record(records: pd.DataFrame) -> pd.Series:
 def decode_envelopes(messages: DataFrame, value_col: str = "value",
                      keep: tuple[str, ...] = ("topic", "topic_partition", "msg_offset")) -> DataFrame:
     """Decoded data envelopes that carry a payload; NULL, undecodable and other types are dropped."""
+    ship_package(messages.sparkSession)
     env = messages.select(*keep, decode_envelope(F.col(value_col)).alias("_e"))
     return (env.where((F.col("_e.msg_type") == DATA_MESSAGE) & F.col("_e.payload").isNotNull())
             .select(*keep, "_e.msg_type", "_e.sys_type", "_e.sent_at", "_e.from_app_id", "_e.msg_name", "_e.payload"))
@@ -119,6 +121,7 @@ def decode_envelopes(messages: DataFrame, value_col: str = "value",
 def flatten_payloads(envelopes: DataFrame, keep: tuple[str, ...] = ("topic", "topic_partition", "msg_offset"),
                      payload_col: str = "payload") -> DataFrame:
     """Payloads to the 55 telemetry columns; payloads that do not decode are dropped."""
+    ship_package(envelopes.sparkSession)
     texts = envelopes.select(*keep, decode_record(F.col(payload_col)).alias("_t")).where(F.col("_t").isNotNull())
     return texts.select(*keep, *[F.col("_t")[i].alias(name) for i, name in enumerate(TELEMETRY_FIELDS)])
 
@@ -126,11 +129,13 @@ def flatten_payloads(envelopes: DataFrame, keep: tuple[str, ...] = ("topic", "to
 def payload_lines(envelopes: DataFrame, keep: tuple[str, ...] = ("topic", "topic_partition", "msg_offset"),
                   payload_col: str = "payload") -> DataFrame:
     """Payloads as pipe-joined 55-field record lines; payloads that do not decode are dropped."""
+    ship_package(envelopes.sparkSession)
     texts = envelopes.select(*keep, decode_record(F.col(payload_col)).alias("_t")).where(F.col("_t").isNotNull())
     return texts.select(*keep, F.array_join("_t", "|").alias("line"))
 
 
 def encode_envelopes(telemetry: DataFrame) -> DataFrame:
     """Each telemetry row as one binary data envelope (``value``)."""
+    ship_package(telemetry.sparkSession)
     record: Column = F.struct(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in TELEMETRY_FIELDS])
     return telemetry.select(encode_record(record).alias("value"))
