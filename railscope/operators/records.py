@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from railscope.schema import FIELD_COUNT, TELEMETRY_FIELDS
 
@@ -15,12 +16,17 @@ def parse_records(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...
     dropped, fields past the 55th are ignored and nothing is trimmed (a
     trailing carriage return stays in ``humidity``).  Columns named in
     ``keep`` (for example ``path`` and ``line_no``) are carried in front.
+
+    The fields come out of an ``inline`` generator over a one-record array.
+    Filters on the fields (cleansing, keyword tests) then stay above the
+    generator instead of being pushed below the split with the split copied
+    into every field reference, so each line is split exactly once.
     """
-    parts = F.split(F.col(line_col), r"\|", -1)
-    staged = lines.select(*keep, parts.alias("_fields")).where(F.size("_fields") >= FIELD_COUNT)
-    return staged.select(
-        *keep, *[F.get(F.col("_fields"), i).alias(name) for i, name in enumerate(TELEMETRY_FIELDS)]
-    )
+    record_type = T.ArrayType(T.StructType([T.StructField(n, T.StringType()) for n in TELEMETRY_FIELDS]))
+    staged = lines.select(*keep, F.split(F.col(line_col), r"\|", -1).alias("_fields"))
+    record = F.struct(*[F.get(F.col("_fields"), i).alias(name) for i, name in enumerate(TELEMETRY_FIELDS)])
+    one = F.when(F.size("_fields") >= FIELD_COUNT, F.array(record)).otherwise(F.array().cast(record_type))
+    return staged.select(*keep, F.inline(one))
 
 
 def format_records(df: DataFrame, alias: str = "line") -> DataFrame:
