@@ -121,3 +121,15 @@ def test_nest_unsets_empty_and_types_numbers(spark, sf01):
     assert row is not None
     assert nested.schema["atp"].dataType["speed"].dataType.typeName() == "integer"
     assert nested.where(F.col("run.weather") == "").count() == 0
+
+
+def test_export_decodes_with_the_protobuf_runtime(spark, odd):
+    from railscope.operators.wire import decode_envelopes, flatten_payloads
+    from railscope.schema import TELEMETRY_FIELDS
+
+    values = wire.export_wire_messages(spark, odd).withColumn("topic", F.lit("t")).withColumn(
+        "topic_partition", F.lit(0)).withColumn("msg_offset", F.monotonically_increasing_id())
+    flat = flatten_payloads(decode_envelopes(values)).select(*TELEMETRY_FIELDS)
+    tel = spark.read.parquet(f"{odd}/telemetry.parquet").select(*TELEMETRY_FIELDS)
+    assert flat.exceptAll(tel).count() == 0 and tel.exceptAll(flat).count() == 0
+
