@@ -133,6 +133,11 @@ def live_atp_rollups(spark: SparkSession, root: str) -> DataFrame:
     return live.live_atp_rollup_totals(spark, root)
 
 
+def live_balise_rollups(spark: SparkSession, root: str) -> DataFrame:
+    """Live balise totals per day, hour and minute, network-wide and per balise bureau, never expiring."""
+    return live.live_balise_rollup_totals(spark, root)
+
+
 def live_rollups_watermarked(spark: SparkSession, root: str) -> DataFrame:
     """Live ATP and balise totals per one-minute event-time window; late records past the watermark drop."""
     return live.live_watermarked_totals(spark, root)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from railscope.functions.faults import ATP, BALISE, SIGNAL, FaultFamily
 from railscope.operators.dictionary import SEPARATORS, read_dictionary
-from railscope.operators.fault_report import driver_violation_report, period_report, rollups
+from railscope.operators.fault_report import driver_violation_report, period_report, rollups, split_clean_dirty
 from railscope.plans.catalogue import DIMENSIONS, dimension_report
 from railscope.sources.tables import read_table, read_telemetry
 
@@ -89,6 +89,18 @@ def atp_by_build_date(spark: SparkSession, root: str) -> DataFrame:
     return report.select("build_date", (F.length("build_date") == 7).alias("is_clean"), *cols[1:])
 
 
+def atp_by_build_date_clean(spark: SparkSession, root: str) -> DataFrame:
+    """The build-month report rows whose key looks like a month (seven characters)."""
+    clean, _ = split_clean_dirty(_report(spark, root, ATP, "by_build_date"), "build_date")
+    return clean
+
+
+def atp_by_build_date_dirty(spark: SparkSession, root: str) -> DataFrame:
+    """The build-month report rows whose key does not look like a month: IDs and malformed months."""
+    _, dirty = split_clean_dirty(_report(spark, root, ATP, "by_build_date"), "build_date")
+    return dirty
+
+
 def atp_driver_violations(spark: SparkSession, root: str) -> DataFrame:
     """Per driver (position 44): rows, operations, and faults during invalid operations."""
     return driver_violation_report(read_telemetry(spark, root))

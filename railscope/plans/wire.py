@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from railscope.operators.nesting import nest_records
-from railscope.operators.wire import decode_envelopes, encode_envelopes, payload_lines
+from railscope.operators.wire import decode_envelopes, encode_envelopes, flatten_payloads, payload_lines
 from railscope.session import work_dir
 from railscope.sinks.topics import publish
 from railscope.sources.tables import read_table, read_telemetry
@@ -16,6 +16,11 @@ def decode_wire_envelopes(spark: SparkSession, root: str) -> DataFrame:
     return decode_envelopes(read_table(spark, root, "wire_messages"))
 
 
+def wire_telemetry(spark: SparkSession, root: str) -> DataFrame:
+    """Captured data messages decoded to the 55 telemetry columns, keyed by message."""
+    return flatten_payloads(decode_envelopes(read_table(spark, root, "wire_messages")))
+
+
 def wire_lines(messages: DataFrame) -> DataFrame:
     """Data messages as pipe-joined record lines, keyed by (topic, topic_partition, msg_offset)."""
     return payload_lines(decode_envelopes(messages))

@@ -221,28 +221,37 @@ def live_fault_counter_totals(spark: SparkSession, root: str) -> DataFrame:
 
 # Time rollups on the stream.
 
-ROLLUP_COLUMNS = ["grain", "period", "bureau", "data_all", *ATP.metrics]
-
-
-def live_atp_rollup_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Never-expiring live ATP rollups (day, hour, minute; network and per bureau) until caught up."""
-    base = work_dir(spark, "live_atp_rollups")
-    store = VersionedTable(f"{base}/totals", ["grain", "period", "bureau"])
+def rollup_totals(spark: SparkSession, root: str, family: FaultFamily, by: str, name: str) -> DataFrame:
+    """Never-expiring live rollups of ``family`` (day, hour, minute; network and per ``by``) until caught up."""
+    base = work_dir(spark, name)
+    keys = ["grain", "period", by]
+    store = VersionedTable(f"{base}/totals", keys)
     counters = VersionedTable(f"{base}/counters", COUNTER_KEYS)
 
     def to_counters(batch: DataFrame) -> DataFrame:
-        dimension = F.concat(F.lit("by_"), F.col("grain"), F.when(F.col("bureau").isNotNull(), F.lit("_bureau"))
+        dimension = F.concat(F.lit("by_"), F.col("grain"), F.when(F.col(by).isNotNull(), F.lit("_bureau"))
                              .otherwise(F.lit("")))
-        pairs = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in ATP.metrics])
-        return batch.select(F.lit(ATP.name).alias("family"), dimension.alias("dimension"),
-                            F.concat_ws("|", "period", "bureau").alias("key"), F.explode(pairs).alias("_m")
+        pairs = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in family.metrics])
+        return batch.select(F.lit(family.name).alias("family"), dimension.alias("dimension"),
+                            F.concat_ws("|", "period", by).alias("key"), F.explode(pairs).alias("_m")
                             ).select("family", "dimension", "key", "_m.metric", "_m.value")
 
-    stream = live_rollups(parse_records(stream_lines_table(spark, root)), ATP, "bureau")
-    q = start_totals(stream, store, f"{base}/checkpoint", counters, to_counters, CATCH_UP_TRIGGER, "live_atp_rollups")
+    stream = live_rollups(parse_records(stream_lines_table(spark, root)), family, by)
+    q = start_totals(stream, store, f"{base}/checkpoint", counters, to_counters, CATCH_UP_TRIGGER, name)
     q.awaitTermination()
-    schema = "grain string, period string, bureau string, " + ", ".join(f"{c} bigint" for c in ROLLUP_COLUMNS[3:])
-    return store.read(spark, schema).select(*ROLLUP_COLUMNS)
+    columns = [*keys, "data_all", *family.metrics]
+    schema = ", ".join(f"{c} {'string' if c in keys else 'bigint'}" for c in columns)
+    return store.read(spark, schema).select(*columns)
+
+
+def live_atp_rollup_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Never-expiring live ATP rollups (day, hour, minute; network and per bureau) until caught up."""
+    return rollup_totals(spark, root, ATP, "bureau", "live_atp_rollups")
+
+
+def live_balise_rollup_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Never-expiring live balise rollups (day, hour, minute; network and per balise bureau) until caught up."""
+    return rollup_totals(spark, root, BALISE, "balise_bureau", "live_balise_rollups")
 
 
 def watermarked_windows(telemetry: DataFrame, window: str = "1 minute", delay: str = "10 minutes") -> DataFrame:

@@ -16,3 +16,7 @@ def test_live_report_equals_batch_over_parsed_lines(spark, sf01, name):
 def test_live_job_matches_duckdb(spark, request, root, name):
     path = request.getfixturevalue(root)
     assert_matches(getattr(live, name)(spark, path), path, check_sql(name))
+
+
+def test_live_balise_rollups_match_duckdb(spark, sf01):
+    assert_matches(live.live_balise_rollups(spark, sf01), sf01, check_sql("live_balise_rollups"))

@@ -14,3 +14,10 @@ def test_report_matches_duckdb(spark, sf01, name):
                                   "atp_rollups", "atp_driver_violations", "atp_by_speed", "signal_by_humidity"])
 def test_report_matches_duckdb_on_odd_rows(spark, odd, name):
     assert_matches(BATCH_REPORTS[name](spark, odd), odd, check_sql(name))
+
+
+@pytest.mark.parametrize("name", ["atp_by_build_date_clean", "atp_by_build_date_dirty"])
+def test_clean_and_dirty_outputs(spark, sf01, name):
+    from railscope.plans import reports
+
+    assert_matches(getattr(reports, name)(spark, sf01), sf01, check_sql(name))

@@ -133,3 +133,13 @@ def test_export_decodes_with_the_protobuf_runtime(spark, odd):
     tel = spark.read.parquet(f"{odd}/telemetry.parquet").select(*TELEMETRY_FIELDS)
     assert flat.exceptAll(tel).count() == 0 and tel.exceptAll(flat).count() == 0
 
+
+
+def test_wire_telemetry_columns_join_to_lines(spark, sf01):
+    from railscope.schema import TELEMETRY_FIELDS
+
+    flat = wire.wire_telemetry(spark, sf01)
+    assert flat.columns == ["topic", "topic_partition", "msg_offset", *TELEMETRY_FIELDS]
+    lines = wire.wire_lines(spark.read.parquet(f"{sf01}/wire_messages.parquet"))
+    joined = flat.select("topic", "topic_partition", "msg_offset", record_line().alias("line"))
+    assert joined.exceptAll(lines).count() == 0 and lines.exceptAll(joined).count() == 0
