@@ -36,32 +36,45 @@ def attribute_tags(df: DataFrame, train_build: DataFrame, train_factory: DataFra
                    maintenance: DataFrame) -> DataFrame:
     """Build-month, type, driver, manufacturer and maintenance tags counted per (train, tag).
 
-    Rows are first counted per (train, type, driver); tags that depend on the
-    train only are then joined per train, so no join ever sees telemetry
-    rows.  Dictionaries are ``(key, value)`` with one row per key; the
-    ledger is ``(train_id, action, detail_1, detail_2)`` with one row per train.
+    Telemetry is scanned and shuffled once: rows are counted per (train,
+    type, driver), and those counts fan out through one generator into type
+    and driver tags and per-train totals.  The generator also keeps each
+    branch's filters from being pushed into the scan, so both branches reuse
+    the one shuffle.  Per-train totals get the build month, manufacturer and
+    maintenance entry from three left joins on one row per train; no join
+    ever sees telemetry rows.  Dictionaries are ``(key, value)`` with one row
+    per key; the ledger is ``(train_id, action, detail_1, detail_2)`` with one
+    row per train.
     """
     combos = df.groupBy("train_id", "atp_type", "driver_id").agg(F.count(F.lit(1)).alias("n"))
-    per_train = combos.groupBy("train_id").agg(F.sum("n").alias("n"))
-
-    def tagged(frame: DataFrame, tag: Column) -> DataFrame:
-        return frame.groupBy("train_id", tag.alias("tag")).agg(F.sum("n").cast("bigint").alias("records"))
-
-    ty = tagged(combos.where(F.col("atp_type") != F.lit("")), F.concat(F.lit("TY"), F.col("atp_type")))
-    dr = tagged(combos.where(F.col("driver_id") != F.lit("")), F.concat(F.lit("DR"), F.col("driver_id")))
-    ti = per_train.join(train_build.select(F.col("key").alias("train_id"), "value"), "train_id").select(
-        "train_id", F.concat(F.lit("TI"), F.col("value")).alias("tag"), F.col("n").cast("bigint").alias("records"))
-    factories = train_factory.select(F.col("key").alias("_series"), "value")
-    fa = (per_train.join(factories, train_series(F.col("train_id")) == F.col("_series"))
-          .select("train_id", F.concat(F.lit("FA"), F.col("value")).alias("tag"),
-                  F.col("n").cast("bigint").alias("records")))
+    none = F.lit(None).cast("string")
+    fan = combos.select("train_id", "n", F.inline(F.array(
+        F.struct(F.lit(True).alias("per_train"), none.alias("tag")),
+        F.struct(F.lit(False).alias("per_train"),
+                 F.when(F.col("atp_type") != F.lit(""), F.concat(F.lit("TY"), F.col("atp_type"))).alias("tag")),
+        F.struct(F.lit(False).alias("per_train"),
+                 F.when(F.col("driver_id") != F.lit(""), F.concat(F.lit("DR"), F.col("driver_id"))).alias("tag")),
+    )))
+    direct = (fan.where(~F.col("per_train") & F.col("tag").isNotNull())
+              .groupBy("train_id", "tag").agg(F.sum("n").cast("bigint").alias("records")))
+
+    per_train = fan.where(F.col("per_train")).groupBy("train_id").agg(F.sum("n").cast("bigint").alias("n"))
+    builds = train_build.select(F.col("key").alias("_tb_key"), F.col("value").alias("_build"))
+    factories = train_factory.select(F.col("key").alias("_tf_key"), F.col("value").alias("_factory"))
+    ledger = maintenance.select(F.col("train_id").alias("_mt_key"), "action", "detail_1", "detail_2")
+    wide = (per_train
+            .join(builds, F.col("train_id") == F.col("_tb_key"), "left")
+            .join(factories, train_series(F.col("train_id")) == F.col("_tf_key"), "left")
+            .join(ledger, F.col("train_id") == F.col("_mt_key"), "left"))
     details = F.concat(F.col("detail_1"), F.col("detail_2"))
-    mt = (per_train.join(maintenance, "train_id").where(F.col("action") != F.lit(""))
-          .select("train_id",
-                  F.when(F.col("action") == F.lit(OVERHAUL), F.concat(F.lit("AJX"), details))
-                  .otherwise(F.concat(F.lit("AGH"), details)).alias("tag"),
-                  F.col("n").cast("bigint").alias("records")))
-    return ty.unionByName(dr).unionByName(ti).unionByName(fa).unionByName(mt)
+    maintenance_tag = (F.when(F.col("action") == F.lit(OVERHAUL), F.concat(F.lit("AJX"), details))
+                       .when(F.col("action") != F.lit(""), F.concat(F.lit("AGH"), details)))
+    looked_up = (wide.select("train_id", F.col("n").alias("records"), F.explode(F.array(
+        F.when(F.col("_tb_key").isNotNull(), F.concat(F.lit("TI"), F.col("_build"))),
+        F.when(F.col("_tf_key").isNotNull(), F.concat(F.lit("FA"), F.col("_factory"))),
+        maintenance_tag)).alias("tag"))
+        .where(F.col("tag").isNotNull()).select("train_id", "tag", "records"))
+    return direct.unionByName(looked_up)
 
 
 def count_tags(df: DataFrame, train_build: DataFrame, train_factory: DataFrame, maintenance: DataFrame) -> DataFrame:
