@@ -179,18 +179,24 @@ def counter_stream(telemetry: DataFrame, dictionaries: Mapping[str, DataFrame],
         if report.dim.dictionary and report.key + "__" + report.dim.dictionary not in keyed.columns:
             keyed = live_key(report.dim, dictionaries)(keyed).withColumnRenamed(
                 report.key, report.key + "__" + report.dim.dictionary)
-    elements = []
+    # Each key, fault flag and category is computed once per row, before the fan-out.
+    key_cols: dict[str, Column] = {}
     for report in reports.values():
-        fam = report.family
         if report.dim.dictionary:
-            key: Column = F.col(report.key + "__" + report.dim.dictionary)
+            key_cols[f"_k_{report.dim.name}"] = F.col(report.key + "__" + report.dim.dictionary)
         else:
-            key = report.dim.expr("double")
-        elements.append(F.struct(F.lit(fam.name).alias("family"), F.lit(report.dimension).alias("dimension"),
-                                 key.cast("string").alias("key"), fam.has_fault().alias("fault"),
-                                 fam.category_code().alias("cat")))
+            key_cols[f"_k_{report.dim.name}"] = report.dim.expr("double")
+    families = {r.family.name: r.family for r in reports.values()}
+    fam_cols = []
+    for fam in families.values():
+        fam_cols += [fam.has_fault().alias(f"_fault_{fam.name}"), fam.category_code().alias(f"_cat_{fam.name}")]
+    staged = keyed.select(*[c.cast("string").alias(n) for n, c in key_cols.items()], *fam_cols)
+    elements = [F.struct(F.lit(r.family.name).alias("family"), F.lit(r.dimension).alias("dimension"),
+                         F.col(f"_k_{r.dim.name}").alias("key"), F.col(f"_fault_{r.family.name}").alias("fault"),
+                         F.col(f"_cat_{r.family.name}").alias("cat"))
+                for r in reports.values()]
     width = max(len(f.categories) for f in (ATP, BALISE, SIGNAL))
-    aggregated = (keyed.select(F.explode(F.array(*elements)).alias("_e"))
+    aggregated = (staged.select(F.explode(F.array(*elements)).alias("_e"))
                   .groupBy(F.col("_e.family").alias("family"), F.col("_e.dimension").alias("dimension"),
                            F.col("_e.key").alias("key"))
                   .agg(F.count_if(F.col("_e.fault")).alias("all_error"),
