@@ -183,6 +183,7 @@ def test_weather_classes(spark):
     def body(cond, wind="", hum="48"):
         return '{"HeWeather6":[{"now":{"cond_txt":"%s","wind_dir":"%s","hum":"%s"}}]}' % (cond, wind, hum)
 
+    # Made-up weather answers; number 5 is deliberately cut short to act as a corrupt body.
     df = spark.createDataFrame([(1, body("雨夹雪")), (2, body("多云", "北风")), (3, body("多云")), (4, body("", hum="30")),
                                 (5, '{"HeWeather6":[{"now":{"cond_txt":"小'), (6, None), (7, "")],
                                "obs_id long, body string")
@@ -202,8 +203,8 @@ def test_keyword_and_blank_filters(spark):
     assert [r.line for r in drop_blank_lines(df).collect()] == ["a header b", "Header", "x\r", "header"]
 
 
-def test_sample_records_from_the_original_system(spark):
-    # The two sample records documented with the original system, rebuilt as rows.
+def test_two_sample_records_end_to_end(spark):
+    # Two made-up records: one system failure to floor, one on-board computer fault.
     base = {"atp_type": "300T", "train_id": "3001003", "balise_error": "道岔", "signal_error": "电源",
             "temperature": "15", "humidity": "90", "driver_option": "", "driver_validity": "TRUE"}
     first = dict(base, bureau="哈", data_time="20150109102323", speed="11", atp_error="当前ATP系统处于故", weather="雪")

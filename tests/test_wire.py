@@ -1,4 +1,4 @@
-"""Wire codec tests: a plain-Python reading of the protobuf wire format is the reference."""
+"""Wire codec tests: a plain-Python reading of the protobuf wire format gives the expected values."""
 
 from pathlib import Path
 
