@@ -5,7 +5,7 @@ absolute totals of every key it touched.  ``VersionedTable`` appends those
 rows under ``<path>/epoch=<batch id>``; readers take, per key, the row of the
 greatest epoch.  Writing absolute values (never increments) makes a replayed
 batch harmless: it appends the same totals again for the same epoch.
-Nothing is ever deleted; ``compact`` writes a snapshot elsewhere.
+Nothing is ever deleted; ``compact`` writes a snapshot that later reads start from.
 """
 
 from __future__ import annotations
@@ -19,33 +19,71 @@ EPOCH = "epoch"
 
 
 class VersionedTable:
-    """An upsert-by-key table kept as one appended Parquet folder per micro-batch."""
+    """An upsert-by-key table kept as one appended Parquet folder per micro-batch.
+
+    ``compact`` writes the current values as a snapshot under the hidden
+    folder ``_snapshot/upto=<epoch>``; readers then start from the newest
+    snapshot and only look at later epochs, so reads stay short on a stream
+    that runs for months.  Older epoch folders can be removed by whoever owns
+    the storage; this class never deletes.
+    """
 
     def __init__(self, path: str, keys: Sequence[str]):
         self.path = path.rstrip("/")
         self.keys = list(keys)
 
+    @property
+    def snapshot_path(self) -> str:
+        return f"{self.path}/_snapshot"
+
     def upsert(self, batch: DataFrame, epoch_id: int) -> None:
         """Record the batch's rows as the current values of their keys."""
         batch.write.mode("append").parquet(f"{self.path}/{EPOCH}={int(epoch_id)}")
 
-    def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
-        """Current value of every key (the row of its greatest epoch)."""
-        reader = spark.read.option("basePath", self.path)
+    def _latest_snapshot(self, spark: SparkSession) -> tuple[DataFrame | None, int]:
+        try:
+            snaps = spark.read.parquet(self.snapshot_path)
+        except Exception:
+            return None, -1
+        upto = snaps.agg(F.max("upto")).first()[0]
+        if upto is None:
+            return None, -1
+        return snaps.where(F.col("upto") == F.lit(upto)).drop("upto").withColumn(EPOCH, F.lit(int(upto))), int(upto)
+
+    def _epochs(self, spark: SparkSession, after: int) -> DataFrame | None:
         try:
-            df = reader.parquet(f"{self.path}/{EPOCH}=*")
+            df = spark.read.option("basePath", self.path).parquet(f"{self.path}/{EPOCH}=*")
         except Exception:
+            return None
+        return df.where(F.col(EPOCH) > F.lit(after))
+
+    def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
+        """Current value of every key (the row of its greatest epoch)."""
+        snapshot, upto = self._latest_snapshot(spark)
+        recent = self._epochs(spark, upto)
+        if snapshot is not None and recent is not None:
+            df = snapshot.unionByName(recent.withColumn(EPOCH, F.col(EPOCH).cast("long")))
+        else:
+            df = snapshot if snapshot is not None else recent
+        if df is None:
             if schema is None:
-                raise
+                raise FileNotFoundError(f"no data under {self.path}")
             return spark.createDataFrame([], schema)
         values = [c for c in df.columns if c not in self.keys and c != EPOCH]
         latest = (df.groupBy(*self.keys)
                   .agg(F.max_by(F.struct(*values), F.col(EPOCH)).alias("_v")))
         return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
-    def compact(self, spark: SparkSession, out_path: str) -> None:
-        """Write the current values as a plain Parquet snapshot at ``out_path``."""
-        self.read(spark).write.mode("overwrite").parquet(out_path)
+    def compact(self, spark: SparkSession) -> int | None:
+        """Snapshot the current values up to the newest epoch; returns that epoch."""
+        recent = self._epochs(spark, -1)
+        if recent is None:
+            return None
+        upto = recent.agg(F.max(EPOCH)).first()[0]
+        if upto is None:
+            return None
+        self.read(spark).write.mode("append").parquet(f"{self.snapshot_path}/upto={int(upto)}")
+        return int(upto)
 
 
 def counter_rows(report: DataFrame, family: str, dimension: str, key: str, metrics: Sequence[str]) -> DataFrame:

@@ -118,3 +118,14 @@ def test_json_report_has_one_folder_per_bureau(spark, sf01, tmp_path):
     for r in got.collect():
         obj = json.loads(r.json)
         assert obj["bureau"] == r.bureau and obj["data_all"] >= obj["all_error"]
+
+
+def test_compaction_keeps_values_and_later_epochs(spark, tmp_path):
+    store = VersionedTable(str(tmp_path / "t"), ["k"])
+    store.upsert(spark.createDataFrame([("a", 1), ("b", 1)], "k string, v long"), 0)
+    store.upsert(spark.createDataFrame([("a", 2)], "k string, v long"), 1)
+    assert store.compact(spark) == 1
+    store.upsert(spark.createDataFrame([("b", 5), ("c", 1)], "k string, v long"), 2)
+    assert sorted((r.k, r.v) for r in store.read(spark).collect()) == [("a", 2), ("b", 5), ("c", 1)]
+    assert store.compact(spark) == 2
+    assert sorted((r.k, r.v) for r in store.read(spark).collect()) == [("a", 2), ("b", 5), ("c", 1)]
