@@ -8,7 +8,6 @@ from functools import partial
 from pathlib import Path
 
 from pyspark import cloudpickle
-from pyspark.sql import functions as F
 
 from railscope.plans import connectors as C
 from railscope.sinks.counters import VersionedTable, counter_rows

@@ -1,7 +1,6 @@
 """Literal cases for the cleansing rules, bands, lookups and fault matching."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from railscope.functions.bands import humidity_band, speed_band, temperature_band
 from railscope.functions.faults import ATP
@@ -218,3 +217,15 @@ def test_two_sample_records_end_to_end(spark):
 
     durations = {r.tag: r.duration_ms for r in duration_tags(cleanse(df)).collect()}
     assert durations == {"hum:80~100": 24000, "tem:10~30": 24000, "wea:雪": 24000, "spe:0~100": 24000}
+
+
+def test_optional_age_limit(spark):
+    # as_of 2024-03-10 00:00 UTC; a one-day limit keeps the day before and any future time.
+    as_of = 1710028800000
+    got = cleanse(telemetry(spark, [
+        {"atp_type": "300T", "data_time": "20240309120000", "uuid": "recent"},
+        {"atp_type": "300T", "data_time": "20240301120000", "uuid": "old"},
+        {"atp_type": "300T", "data_time": "20250101000000", "uuid": "future"},
+        {"atp_type": "200C", "data_time": "20200101000000", "uuid": "other"},
+    ]), as_of_ms=as_of, max_age_ms=86_400_000).collect()
+    assert sorted(r.uuid for r in got) == ["future", "other", "recent"]

@@ -48,3 +48,14 @@ def test_dictionary_from_files_keeps_the_last_line(spark, tmp_path):
     (d / "a.txt").write_text("k|first\nk|second\nj|1\nsolo\n", encoding="utf-8")
     got = {r.key: r.value for r in read_dictionary(read_ordered_lines(spark, str(d)), "|", LINE_ORDER).collect()}
     assert got == {"k": "second", "j": "1"}
+
+
+def test_stream_publication_to_a_text_folder(spark, sf01, tmp_path):
+    from railscope.sinks.topics import publish_stream
+    from railscope.streaming.sources import stream_lines_table
+
+    lines = stream_lines_table(spark, sf01)
+    q = publish_stream(lines, "line", str(tmp_path / "ckpt"), "text", str(tmp_path / "out"), trigger=CATCH_UP_TRIGGER)
+    q.awaitTermination()
+    published = spark.read.text(str(tmp_path / "out"))
+    assert published.count() == spark.read.parquet(f"{sf01}/log_lines.parquet").count()

@@ -8,7 +8,7 @@ from railscope.functions.faults import ATP
 from railscope.operators.fault_report import fault_report, period_report
 from railscope.operators.records import parse_records
 from railscope.schema import LINES_SCHEMA
-from railscope.sinks.counters import COUNTER_KEYS, VersionedTable
+from railscope.sinks.counters import VersionedTable
 from railscope.streaming.live import (LIVE_REPORTS, CATCH_UP_TRIGGER, live_rollups, run_live_report, start_landing,
                                       start_totals, watermarked_windows)
 from tests.rows import line
