@@ -62,3 +62,8 @@ def test_duration_survives_many_partitions_for_one_train(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert per_kind == {k: (n - 1) * 7000 for k in ("hum", "tem", "wea", "spe")}
+
+
+@pytest.mark.parametrize("name", ["train_profiles", "train_profile_map"])
+def test_profile_views_match_duckdb(spark, sf01, name):
+    assert_matches(getattr(profiles, name)(spark, sf01), sf01, check_sql(name))
