@@ -43,6 +43,7 @@ def _band(value: Column, bands, prefix: str) -> Column:
 
 
 def humidity_band(c: Column | str, numeric: str = "int") -> Column:
+    """Humidity band: [0,20], (20,40], (40,60], (60,80], (80,100], else invalid."""
     return _band(_parse(c, numeric), HUMIDITY_BANDS, "hum")
 
 

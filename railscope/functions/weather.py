@@ -37,6 +37,7 @@ def parse_response(body: Column) -> Column:
 
 
 def weather_class(cond_txt: Column, wind_dir: Column) -> Column:
+    """Weather class from the condition text and wind direction; '' when the condition is empty."""
     expr = F.when(cond_txt == F.lit(""), F.lit(""))
     for word in CONDITION_WORDS:
         expr = expr.when(cond_txt.contains(word), F.lit(word))

@@ -48,10 +48,12 @@ def keep_300s() -> Column:
 
 
 def keep_300h() -> Column:
+    """300H: anything but sleep mode."""
     return (_type() == "300H") & ~_err().contains(SLEEP)
 
 
 def keep_200h() -> Column:
+    """200H: neither sleep mode nor a VC2 message."""
     return (_type() == "200H") & ~_err().contains(SLEEP) & ~_err().contains("VC2")
 
 
@@ -61,6 +63,7 @@ def keep_other() -> Column:
 
 
 def keep_predicate(as_of_ms: int | None = None, max_age_ms: int | None = None) -> Column:
+    """A record is kept when any of the five type branches keeps it."""
     return keep_300t(as_of_ms, max_age_ms) | keep_300s() | keep_300h() | keep_200h() | keep_other()
 
 

@@ -25,6 +25,7 @@ def _key_columns(keys: KeySpec) -> list[Column]:
 
 
 def count_columns(family: FaultFamily) -> list[str]:
+    """The count columns of a family's report, in order."""
     return ["data_all", *family.metrics]
 
 

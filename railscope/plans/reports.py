@@ -119,22 +119,27 @@ def balise_by_bureau(spark: SparkSession, root: str) -> DataFrame:
 
 
 def balise_by_speed(spark: SparkSession, root: str) -> DataFrame:
+    """Balise-side faults by category for each train speed band."""
     return _report(spark, root, BALISE, "by_speed")
 
 
 def balise_by_temperature(spark: SparkSession, root: str) -> DataFrame:
+    """Balise-side faults by category for each temperature band."""
     return _report(spark, root, BALISE, "by_temperature")
 
 
 def balise_by_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Balise-side faults by category for each weather label."""
     return _report(spark, root, BALISE, "by_weather")
 
 
 def balise_by_humidity(spark: SparkSession, root: str) -> DataFrame:
+    """Balise-side faults by category for each humidity band."""
     return _report(spark, root, BALISE, "by_humidity")
 
 
 def balise_by_id(spark: SparkSession, root: str) -> DataFrame:
+    """Balise-side faults by category for each balise."""
     return _report(spark, root, BALISE, "balise_by_id")
 
 
@@ -146,18 +151,22 @@ def signal_by_build_date(spark: SparkSession, root: str) -> DataFrame:
 
 
 def signal_by_temperature(spark: SparkSession, root: str) -> DataFrame:
+    """Signal faults by category for each temperature band."""
     return _report(spark, root, SIGNAL, "by_temperature")
 
 
 def signal_by_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Signal faults by category for each weather label."""
     return _report(spark, root, SIGNAL, "by_weather")
 
 
 def signal_by_humidity(spark: SparkSession, root: str) -> DataFrame:
+    """Signal faults by category for each humidity band."""
     return _report(spark, root, SIGNAL, "by_humidity")
 
 
 def signal_by_id(spark: SparkSession, root: str) -> DataFrame:
+    """Signal faults by category for each signal."""
     return _report(spark, root, SIGNAL, "signal_by_id")
 
 
@@ -168,50 +177,62 @@ def _period(spark: SparkSession, root: str, family: FaultFamily, grain: str, by:
 
 
 def atp_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """ATP faults by category per day across the network (a text prefix of the record time)."""
     return _period(spark, root, ATP, "day")
 
 
 def atp_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """ATP faults by category per hour across the network (a text prefix of the record time)."""
     return _period(spark, root, ATP, "hour")
 
 
 def atp_by_minute(spark: SparkSession, root: str) -> DataFrame:
+    """ATP faults by category per minute across the network (a text prefix of the record time)."""
     return _period(spark, root, ATP, "minute")
 
 
 def atp_by_day_bureau(spark: SparkSession, root: str) -> DataFrame:
+    """ATP faults by category per day and bureau."""
     return _period(spark, root, ATP, "day", "bureau")
 
 
 def atp_by_hour_bureau(spark: SparkSession, root: str) -> DataFrame:
+    """ATP faults by category per hour and bureau."""
     return _period(spark, root, ATP, "hour", "bureau")
 
 
 def atp_by_minute_bureau(spark: SparkSession, root: str) -> DataFrame:
+    """ATP faults by category per minute and bureau."""
     return _period(spark, root, ATP, "minute", "bureau")
 
 
 def balise_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Balise-side faults by category per day across the network."""
     return _period(spark, root, BALISE, "day")
 
 
 def balise_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Balise-side faults by category per hour across the network."""
     return _period(spark, root, BALISE, "hour")
 
 
 def balise_by_minute(spark: SparkSession, root: str) -> DataFrame:
+    """Balise-side faults by category per minute across the network."""
     return _period(spark, root, BALISE, "minute")
 
 
 def balise_by_day_bureau(spark: SparkSession, root: str) -> DataFrame:
+    """Balise-side faults by category per day and balise bureau."""
     return _period(spark, root, BALISE, "day", "balise_bureau")
 
 
 def balise_by_hour_bureau(spark: SparkSession, root: str) -> DataFrame:
+    """Balise-side faults by category per hour and balise bureau."""
     return _period(spark, root, BALISE, "hour", "balise_bureau")
 
 
 def balise_by_minute_bureau(spark: SparkSession, root: str) -> DataFrame:
+    """Balise-side faults by category per minute and balise bureau."""
     return _period(spark, root, BALISE, "minute", "balise_bureau")
 
 

@@ -18,10 +18,12 @@ _SQL = Path(__file__).with_name("spark_sql")
 
 
 def statement(name: str) -> str:
+    """The text of one Spark SQL statement from ``spark_sql/``."""
     return (_SQL / f"{name}.sql").read_text(encoding="utf-8")
 
 
 def register_indicator(spark: SparkSession) -> None:
+    """Define the SQL function ``indicator`` for this session (inlined by the analyzer)."""
     spark.sql("CREATE OR REPLACE TEMPORARY FUNCTION indicator(c BOOLEAN) RETURNS INT "
               "RETURN CASE WHEN c THEN 1 ELSE 0 END")
 

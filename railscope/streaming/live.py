@@ -133,6 +133,7 @@ def start_totals(aggregated: DataFrame, store: VersionedTable, checkpoint: str,
 
 
 def report_schema(report: LiveReport) -> str:
+    """DDL schema of a live report's totals, used when nothing has arrived yet."""
     cols = [report.key, "data_all", *report.family.metrics]
     return ", ".join(f"{c} {'string' if c == report.key else 'bigint'}" for c in cols)
 
