@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from railscope.functions.faults import ATP
 from railscope.operators.cleanse import cleanse
 from railscope.operators.dictionary import SEPARATORS, read_dictionaries as _read_dictionaries, read_maintenance
+from railscope.functions.bands import weather_label
 from railscope.operators.fault_report import fault_report
 from railscope.operators.records import csv_terminated_line, filter_keyword, parse_records
 from railscope.operators.weather import classify_weather as _classify, enrich_weather as _enrich
@@ -98,3 +99,9 @@ def classify_weather(spark: SparkSession, root: str) -> DataFrame:
 def enrich_weather(spark: SparkSession, root: str) -> DataFrame:
     """Telemetry with weather and humidity taken from the answer at the next signal's location."""
     return _enrich(read_telemetry(spark, root), read_table(spark, root, "weather_responses"))
+
+
+def enriched_atp_by_weather(spark: SparkSession, root: str) -> DataFrame:
+    """ATP faults by category per weather label, after filling weather from the next signal's location."""
+    enriched = enrich_weather(spark, root)
+    return fault_report(enriched, ATP, {"weather_label": weather_label("weather")})

@@ -29,7 +29,7 @@ JOBS = {
     **{name: getattr(ingest, name) for name in (
         "parse_log_records", "cleanse_telemetry", "ingest_log_files", "cleansed_atp_by_bureau",
         "filter_keyword_lines", "format_alarm_csv", "read_dictionaries", "read_maintenance_ledger",
-        "classify_weather", "enrich_weather")},
+        "classify_weather", "enrich_weather", "enriched_atp_by_weather")},
     **{name: getattr(profiles, name) for name in (
         "train_fault_context_tags", "train_attribute_tags", "train_count_tags", "train_duration_tags",
         "train_profiles", "train_profile_map")},

@@ -15,6 +15,7 @@ JOBS = {
     "read_maintenance_ledger": ingest.read_maintenance_ledger,
     "classify_weather": ingest.classify_weather,
     "enrich_weather": ingest.enrich_weather,
+    "enriched_atp_by_weather": ingest.enriched_atp_by_weather,
     "atp_by_bureau_sql": sql_reports.atp_by_bureau_sql,
     "atp_by_build_date_sql": sql_reports.atp_by_build_date_sql,
 }
