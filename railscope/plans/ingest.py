@@ -34,23 +34,23 @@ def cleanse_telemetry(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_lines(lines: DataFrame, out_path: str, as_of_ms: int | None = None,
-                 max_age_ms: int | None = None, partition_by: list[str] | None = None) -> None:
-    """Parse, cleanse and store landed lines at ``out_path``, replacing earlier output."""
-    write_telemetry(cleanse(parse_records(lines), as_of_ms, max_age_ms), out_path, partition_by)
+                 max_age_ms: int | None = None, partition_by: list[str] | None = None) -> str:
+    """Parse, cleanse and store landed lines as the new version of the table at ``out_path``.
+
+    Returns the folder written; ``sinks.files.read_latest`` reads the newest version.
+    """
+    return write_telemetry(cleanse(parse_records(lines), as_of_ms, max_age_ms), out_path, partition_by)
 
 
 def ingest_log_folder(spark: SparkSession, log_dir: str, out_path: str, glob: str | None = None,
                       as_of_ms: int | None = None, max_age_ms: int | None = None) -> DataFrame:
     """Ingest every log file under ``log_dir`` (nested folders included) and return the stored table."""
-    ingest_lines(read_raw_lines(spark, log_dir, glob), out_path, as_of_ms, max_age_ms)
-    return spark.read.parquet(out_path)
+    return spark.read.parquet(ingest_lines(read_raw_lines(spark, log_dir, glob), out_path, as_of_ms, max_age_ms))
 
 
 def ingest_log_files(spark: SparkSession, root: str) -> DataFrame:
     """Turn the landed log lines into the cleansed table, written as Parquet, and return it."""
-    out = work_dir(spark, "cleansed_telemetry")
-    ingest_lines(read_table(spark, root, "log_lines"), out)
-    return spark.read.parquet(out)
+    return spark.read.parquet(ingest_lines(read_table(spark, root, "log_lines"), work_dir(spark, "cleansed_telemetry")))
 
 
 def cleansed_atp_by_bureau(spark: SparkSession, root: str) -> DataFrame:

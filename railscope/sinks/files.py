@@ -1,17 +1,64 @@
-"""File outputs: the cleansed table, JSON-lines reports and plain text lines."""
+"""File outputs: the cleansed table, JSON-lines reports and plain text lines.
+
+Outputs that "replace earlier output" are versioned: each run writes a new
+folder ``<path>/version=<id>`` and then appends a commit row to
+``<path>/_versions``.  ``read_latest`` returns the newest committed version,
+so readers see the new output replace the old one while nothing is deleted
+(a failed run leaves an uncommitted folder that readers never see).  Old
+versions are for the owner of the storage to remove.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import time
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+VERSIONS = "_versions"
+
+
+def write_version(df: DataFrame, path: str, save: Callable[[DataFrameWriter, str], None]) -> str:
+    """Write ``df`` as a new version under ``path`` with ``save(writer, folder)``; returns the folder."""
+    base = path.rstrip("/")
+    version = f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+    folder = f"{base}/version={version}"
+    save(df.write.mode("errorifexists"), folder)
+    spark = df.sparkSession
+    (spark.createDataFrame([(version, folder)], "version string, folder string")
+     .coalesce(1).write.mode("append").json(f"{base}/{VERSIONS}"))
+    return folder
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest committed version under ``path``, or None."""
+    try:
+        row = (spark.read.schema("version string, folder string").json(f"{path.rstrip('/')}/{VERSIONS}")
+               .orderBy(F.col("version").desc()).first())
+    except Exception:
+        return None
+    return row["folder"] if row else None
+
+
+def read_latest(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
+    """The newest committed version under ``path``."""
+    folder = latest_version(spark, path)
+    if folder is None:
+        raise FileNotFoundError(f"no committed version under {path}")
+    return spark.read.format(format).load(folder)
+
+
+def write_telemetry(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """Store telemetry as Snappy Parquet as the new version under ``path``; returns its folder."""
+    def save(w: DataFrameWriter, folder: str) -> None:
+        w = w.option("compression", "snappy")
+        if partition_by:
+            w = w.partitionBy(*partition_by)
+        w.parquet(folder)
 
-def write_telemetry(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write telemetry as Snappy Parquet, replacing earlier output at ``path``."""
-    w = df.write.mode("overwrite").option("compression", "snappy")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+    return write_version(df, path, save)
 
 
 def to_json_lines(report: DataFrame, key: str | None = None) -> DataFrame:
@@ -20,19 +67,19 @@ def to_json_lines(report: DataFrame, key: str | None = None) -> DataFrame:
     return report.select(F.col(key), obj.alias("json")) if key else report.select(obj.alias("json"))
 
 
-def write_report_json(report: DataFrame, path: str, partition_by: str) -> None:
-    """Write a report as JSON lines in one folder per key value, replacing earlier output.
+def write_report_json(report: DataFrame, path: str, partition_by: str) -> str:
+    """Store a report as JSON lines, one folder per key value, as the new version under ``path``.
 
     Each line is the whole row, key included, so an empty key survives the
-    folder name.
+    folder name.  Returns the version folder.
     """
-    (to_json_lines(report, partition_by).write.mode("overwrite")
-     .partitionBy(partition_by).text(path))
+    return write_version(to_json_lines(report, partition_by), path,
+                         lambda w, folder: w.partitionBy(partition_by).text(folder))
 
 
 def write_lines(lines: DataFrame, path: str, line_col: str = "line") -> None:
-    """Write text records, one per line, replacing earlier output."""
-    lines.select(F.col(line_col).alias("value")).write.mode("overwrite").text(path)
+    """Write text records, one per line, into a new folder ``path``."""
+    lines.select(F.col(line_col).alias("value")).write.mode("errorifexists").text(path)
 
 
 def preview(df: DataFrame, n: int = 20) -> None:

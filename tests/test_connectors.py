@@ -111,7 +111,14 @@ def test_versioned_table_keeps_latest_and_survives_replays(spark, tmp_path):
 def test_json_report_has_one_folder_per_bureau(spark, sf01, tmp_path):
     out = str(tmp_path / "json")
     got = C.atp_by_bureau_json(spark, sf01, out)
-    folders = {p.name for p in Path(out).iterdir() if p.is_dir()}
+    again = C.atp_by_bureau_json(spark, sf01, out)
+    from railscope.sinks.files import latest_version
+
+    newest = latest_version(spark, out)
+    versions = [p for p in Path(out).iterdir() if p.name.startswith("version=")]
+    assert len(versions) == 2 and newest is not None and newest.rstrip("/").endswith(max(p.name for p in versions))
+    assert sorted(again.collect()) == sorted(got.collect())
+    folders = {p.name for p in Path(newest.replace("file:", "")).iterdir() if p.is_dir()}
     bureaus = [r.bureau for r in got.collect()]
     assert len(folders) == len(bureaus) == len(set(bureaus))
     for r in got.collect():

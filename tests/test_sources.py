@@ -25,8 +25,7 @@ def _write_logs(spark, sf01, root):
 def test_ingest_nested_folders_matches_table_ingest(spark, sf01, tmp_path):
     table = _write_logs(spark, sf01, tmp_path / "logs")
     from_files = ingest_log_folder(spark, str(tmp_path / "logs"), str(tmp_path / "out_files"))
-    ingest_lines(table, str(tmp_path / "out_table"))
-    from_table = spark.read.parquet(str(tmp_path / "out_table"))
+    from_table = spark.read.parquet(ingest_lines(table, str(tmp_path / "out_table")))
     assert from_files.count() > 0
     assert from_files.exceptAll(from_table).count() == 0 and from_table.exceptAll(from_files).count() == 0
 
