@@ -16,12 +16,17 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(app: str = "railscope", master: str | None = None, shuffle_partitions: int | None = None,
-                  extra: dict[str, str] | None = None) -> SparkSession:
+                  extra: dict[str, str] | None = None, rocksdb_state: bool = False) -> SparkSession:
     """A session with adaptive execution on and the web UI off.
 
     ``shuffle_partitions`` is an upper bound: adaptive execution coalesces
     small partitions at run time and splits skewed join partitions.
+    ``rocksdb_state`` keeps streaming state in RocksDB on local disk instead
+    of the JVM heap, for live reports with millions of keys.
     """
     b = (SparkSession.builder.appName(app)
          .config("spark.ui.enabled", "false")
@@ -33,6 +38,8 @@ def build_session(app: str = "railscope", master: str | None = None, shuffle_par
         b = b.master(master)
     if shuffle_partitions:
         b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if rocksdb_state:
+        b = b.config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
     for k, v in (extra or {}).items():
         b = b.config(k, v)
     return b.getOrCreate()
