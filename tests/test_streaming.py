@@ -116,3 +116,24 @@ def test_landing_is_exactly_once_across_restarts(spark, sf01, tmp_path):
     assert landed.count() == want.count()
     _same(landed, want)
     assert landed.groupBy("path", "line_no").count().where("count > 1").count() == 0
+
+
+def test_live_report_on_rocksdb_state(spark, sf01, tmp_path):
+    from railscope.session import ROCKSDB_STATE_STORE
+    from railscope.streaming.sources import stream_lines_table
+
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, ROCKSDB_STATE_STORE)
+    try:
+        report = LIVE_REPORTS["live_signal_by_id"]
+        q, store, _ = run_live_report(spark, stream_lines_table(spark, sf01), report, str(tmp_path / "run"),
+                                      trigger=CATCH_UP_TRIGGER)
+        q.awaitTermination()
+    finally:
+        spark.conf.set(key, before)
+    from railscope.functions.faults import SIGNAL
+
+    lines = spark.read.parquet(f"{sf01}/log_lines.parquet")
+    batch = fault_report(parse_records(lines), SIGNAL, {"signal_id": "signal_id"})
+    _same(store.read(spark).select(*batch.columns), batch)
