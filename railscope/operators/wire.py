@@ -109,6 +109,31 @@ def encode_record(records: pd.DataFrame) -> pd.Series:
     return pd.Series([_encode(r) for r in records.itertuples(index=False, name=None)], dtype=object)
 
 
+def _decode_message_record(value) -> list | None:
+    env = _decode_envelope(value)
+    if env is None or env["msg_type"] != DATA_MESSAGE or env["payload"] is None:
+        return None
+    return _decode_record(env["payload"])
+
+
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def decode_message_record(values: pd.Series) -> pd.Series:
+    """Envelope and payload in one pass: the 55 texts of a data message, or NULL."""
+    return pd.Series([_decode_message_record(v) for v in values], dtype=object)
+
+
+def message_records(messages: DataFrame, value_col: str = "value",
+                    keep: tuple[str, ...] = ("topic", "topic_partition", "msg_offset")) -> DataFrame:
+    """The 55 texts of every decodable data message, decoding each message in one Python pass.
+
+    Equivalent to ``decode_envelopes`` followed by payload decoding, without
+    sending the payload bytes back to the JVM in between.
+    """
+    ship_package(messages.sparkSession)
+    texts = messages.select(*keep, decode_message_record(F.col(value_col)).alias("_t"))
+    return texts.where(F.col("_t").isNotNull())
+
+
 def decode_envelopes(messages: DataFrame, value_col: str = "value",
                      keep: tuple[str, ...] = ("topic", "topic_partition", "msg_offset")) -> DataFrame:
     """Decoded data envelopes that carry a payload; NULL, undecodable and other types are dropped."""

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from railscope.operators.nesting import nest_records
-from railscope.operators.wire import decode_envelopes, encode_envelopes, flatten_payloads, payload_lines
+from railscope.operators.wire import decode_envelopes, encode_envelopes, message_records
+from railscope.schema import TELEMETRY_FIELDS
 from railscope.session import work_dir
 from railscope.sinks.topics import publish
 from railscope.sources.tables import read_table, read_telemetry
@@ -18,12 +20,15 @@ def decode_wire_envelopes(spark: SparkSession, root: str) -> DataFrame:
 
 def wire_telemetry(spark: SparkSession, root: str) -> DataFrame:
     """Captured data messages decoded to the 55 telemetry columns, keyed by message."""
-    return flatten_payloads(decode_envelopes(read_table(spark, root, "wire_messages")))
+    records = message_records(read_table(spark, root, "wire_messages"))
+    return records.select("topic", "topic_partition", "msg_offset",
+                          *[F.col("_t")[i].alias(name) for i, name in enumerate(TELEMETRY_FIELDS)])
 
 
 def wire_lines(messages: DataFrame) -> DataFrame:
     """Data messages as pipe-joined record lines, keyed by (topic, topic_partition, msg_offset)."""
-    return payload_lines(decode_envelopes(messages))
+    return message_records(messages).select("topic", "topic_partition", "msg_offset",
+                                            F.array_join("_t", "|").alias("line"))
 
 
 def ingest_wire_messages(spark: SparkSession, root: str, target: str | None = None,
