@@ -137,3 +137,15 @@ def test_live_report_on_rocksdb_state(spark, sf01, tmp_path):
     lines = spark.read.parquet(f"{sf01}/log_lines.parquet")
     batch = fault_report(parse_records(lines), SIGNAL, {"signal_id": "signal_id"})
     _same(store.read(spark).select(*batch.columns), batch)
+
+
+def test_wire_relay_stream_equals_batch_lines(spark, sf01, tmp_path):
+    from railscope.plans.wire import wire_lines
+    from railscope.streaming.relay import start_wire_relay, wire_stream
+
+    q = start_wire_relay(wire_stream(spark, sf01, "wire_messages.parquet"), str(tmp_path / "ckpt"), "text",
+                         str(tmp_path / "out"), trigger=CATCH_UP_TRIGGER)
+    q.awaitTermination()
+    relayed = spark.read.text(str(tmp_path / "out")).withColumnRenamed("value", "line")
+    batch = wire_lines(spark.read.parquet(f"{sf01}/wire_messages.parquet")).select("line")
+    _same(relayed, batch)
