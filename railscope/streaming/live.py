@@ -101,14 +101,21 @@ def live_rollups(telemetry: DataFrame, family: FaultFamily = ATP, by: str = "bur
     return fault_report(rollup_rows(telemetry, by), family, {"grain": "grain", "period": "period", by: "_rollup_by"})
 
 
+BatchSink = Callable[[DataFrame, int], None]
+
+
 def _each_batch(store: VersionedTable, counters: VersionedTable | None,
-                to_counters: Callable[[DataFrame], DataFrame] | None):
+                to_counters: Callable[[DataFrame], DataFrame] | None, counter_sink: BatchSink | None = None):
     def run(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.persist()
         try:
             store.upsert(batch, epoch_id)
-            if counters is not None and to_counters is not None:
-                counters.upsert(to_counters(batch), epoch_id)
+            if to_counters is not None and (counters is not None or counter_sink is not None):
+                rows = to_counters(batch)
+                if counters is not None:
+                    counters.upsert(rows, epoch_id)
+                if counter_sink is not None:
+                    counter_sink(rows, epoch_id)
         finally:
             batch.unpersist()
     return run
@@ -117,14 +124,17 @@ def _each_batch(store: VersionedTable, counters: VersionedTable | None,
 def start_totals(aggregated: DataFrame, store: VersionedTable, checkpoint: str,
                  counters: VersionedTable | None = None,
                  to_counters: Callable[[DataFrame], DataFrame] | None = None,
-                 trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
+                 trigger: dict | None = None, name: str | None = None,
+                 counter_sink: BatchSink | None = None) -> StreamingQuery:
     """Run a streaming aggregation in update mode, upserting absolute totals per micro-batch.
 
     Spark runs no micro-batch when no new data arrived.  The checkpoint holds
-    source offsets and aggregation state; keep one per query.
+    source offsets and aggregation state; keep one per query.  ``counter_sink``
+    (for example ``sinks.kv.counter_writer``) also receives each batch's
+    counter rows, as absolute values.
     """
     w = (aggregated.writeStream.outputMode("update")
-         .foreachBatch(_each_batch(store, counters, to_counters))
+         .foreachBatch(_each_batch(store, counters, to_counters, counter_sink))
          .option("checkpointLocation", checkpoint)
          .trigger(**(trigger or PRODUCTION_TRIGGER)))
     if name:
@@ -140,8 +150,13 @@ def report_schema(report: LiveReport) -> str:
 
 def run_live_report(spark: SparkSession, lines: DataFrame, report: LiveReport, base: str,
                     dictionaries: Mapping[str, DataFrame] | None = None,
-                    trigger: dict | None = None) -> tuple[StreamingQuery, VersionedTable, VersionedTable]:
-    """Start one live report under folder ``base`` (checkpoint, totals, counters)."""
+                    trigger: dict | None = None,
+                    counter_sink: BatchSink | None = None) -> tuple[StreamingQuery, VersionedTable, VersionedTable]:
+    """Start one live report under folder ``base`` (checkpoint, totals, counters).
+
+    ``counter_sink`` optionally publishes the counters elsewhere too, such as
+    a key-value hash through ``sinks.kv.counter_writer``.
+    """
     aggregated = live_report(parse_records(lines), report, dictionaries)
     store = VersionedTable(f"{base}/totals", [report.key])
     counters = VersionedTable(f"{base}/counters", COUNTER_KEYS)
@@ -149,7 +164,8 @@ def run_live_report(spark: SparkSession, lines: DataFrame, report: LiveReport, b
     def to_counters(batch: DataFrame) -> DataFrame:
         return counter_rows(batch, report.family.name, report.dimension, report.key, report.family.metrics)
 
-    q = start_totals(aggregated, store, f"{base}/checkpoint", counters, to_counters, trigger, report.name)
+    q = start_totals(aggregated, store, f"{base}/checkpoint", counters, to_counters, trigger, report.name,
+                     counter_sink)
     return q, store, counters
 
 

@@ -135,3 +135,18 @@ def test_compaction_keeps_values_and_later_epochs(spark, tmp_path):
     assert sorted((r.k, r.v) for r in store.read(spark).collect()) == [("a", 2), ("b", 5), ("c", 1)]
     assert store.compact(spark) == 2
     assert sorted((r.k, r.v) for r in store.read(spark).collect()) == [("a", 2), ("b", 5), ("c", 1)]
+
+
+def test_live_counters_reach_a_hash_with_absolute_values(spark, sf01, tmp_path):
+    from railscope.streaming.live import CATCH_UP_TRIGGER, LIVE_REPORTS, run_live_report
+    from railscope.streaming.sources import stream_lines_table
+
+    db = str(tmp_path / "live.db")
+    FileHash(db).close()
+    q, _, counters = run_live_report(spark, stream_lines_table(spark, sf01), LIVE_REPORTS["live_atp_by_type"],
+                                     str(tmp_path / "run"), trigger=CATCH_UP_TRIGGER,
+                                     counter_sink=counter_writer(partial(FileHash, db), "faults"))
+    q.awaitTermination()
+    in_hash = dict(FileHash(db).hscan("faults:atp"))
+    in_table = {f"{r.dimension}|{r.key}|{r.metric}": str(r.value) for r in counters.read(spark).collect()}
+    assert in_hash == in_table and len(in_hash) > 0
