@@ -32,7 +32,7 @@ def sized_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> D
 
 
 def lookup(df: DataFrame, dim: DataFrame, id_col: str, out: str, *, by_series: bool = False,
-           fallback: str = "id", empty_is_miss: bool = False, dim_hint: DataFrame | None = None) -> DataFrame:
+           fallback: str | None = "id", empty_is_miss: bool = False) -> DataFrame:
     """Add column ``out`` holding the dictionary value for ``id_col``.
 
     ``dim`` has columns ``key`` and ``value`` with one row per key.
@@ -41,8 +41,7 @@ def lookup(df: DataFrame, dim: DataFrame, id_col: str, out: str, *, by_series: b
     (``fallback=None``).  With ``empty_is_miss`` an empty dictionary value
     also falls back to the ID; otherwise an empty value stays empty.
     """
-    d = (dim_hint if dim_hint is not None else dim).select(
-        F.col("key").alias("_lk_key"), F.col("value").alias("_lk_value"))
+    d = dim.select(F.col("key").alias("_lk_key"), F.col("value").alias("_lk_value"))
     key = train_series(F.col(id_col)) if by_series else F.col(id_col)
     joined = df.join(d, key == F.col("_lk_key"), "left")
     value: Column = F.col("_lk_value")
