@@ -229,3 +229,16 @@ def test_optional_age_limit(spark):
         {"atp_type": "200C", "data_time": "20200101000000", "uuid": "other"},
     ]), as_of_ms=as_of, max_age_ms=86_400_000).collect()
     assert sorted(r.uuid for r in got) == ["future", "other", "recent"]
+
+
+def test_broadcast_only_within_rows_and_bytes(spark):
+    from railscope.operators.lookup import dimension_size, sized_broadcast
+
+    dim = spark.createDataFrame([("k1", "abc"), ("k2", None), ("k3", "")], "key string, value string")
+    assert dimension_size(dim) == (3, 2 + 3 + 2 + 0 + 2 + 0)
+    assert dimension_size(dim, max_rows=1)[0] == 2
+    assert sized_broadcast(dim) is not dim
+    assert sized_broadcast(dim, max_rows=2) is dim
+    assert sized_broadcast(dim, max_bytes=8) is dim
+    big = spark.range(10).selectExpr("id", "repeat('x', 100) as pad")
+    assert dimension_size(big) == (10, 10 * (8 + 100))
