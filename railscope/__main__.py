@@ -3,8 +3,12 @@
     python -m railscope list
     python -m railscope run atp_by_bureau --root /data/tables --out /data/reports/atp_by_bureau
     python -m railscope run atp_by_bureau --root /data/tables --show 20
+    python -m railscope run atp_by_bureau --root /data/tables --jdbc-url jdbc:postgresql://db/reports \
+        --table atp_by_bureau --jdbc-prop user=etl --jdbc-prop password=...
 
-``--out`` must name a new folder; nothing existing is replaced.  Session
+``--out`` must name a new folder; nothing existing is replaced.  ``--jdbc-url``
+with ``--table`` replaces that database table with the result, as the
+reporting database expects of every batch report.  Session
 settings (master, memory, ``spark.checkpoint.dir``) come from
 ``spark-submit`` or ``--conf key=value``.
 """
@@ -14,6 +18,7 @@ from __future__ import annotations
 import argparse
 import sys
 
+from railscope.plans.connectors import publish_report
 from railscope.plans.registry import JOBS
 from railscope.session import build_session
 
@@ -29,9 +34,14 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out", help="new folder for the result")
     run.add_argument("--format", default="parquet", help="output format for --out (parquet, json, csv, orc)")
     run.add_argument("--show", type=int, default=0, help="print this many result rows")
+    run.add_argument("--jdbc-url", help="database whose --table the result replaces")
+    run.add_argument("--table", help="database table replaced by the result (with --jdbc-url)")
+    run.add_argument("--jdbc-prop", action="append", default=[], help="JDBC connection property key=value")
     run.add_argument("--master", help="Spark master, when not launched by spark-submit")
     run.add_argument("--conf", action="append", default=[], help="extra Spark setting key=value")
     args = parser.parse_args(argv)
+    if args.command == "run" and bool(args.jdbc_url) != bool(args.table):
+        parser.error("--jdbc-url and --table go together")
 
     if args.command == "list":
         print("\n".join(sorted(JOBS)))
@@ -41,9 +51,11 @@ def main(argv: list[str] | None = None) -> int:
     result = JOBS[args.job](spark, args.root)
     if args.out:
         result.write.mode("errorifexists").format(args.format).save(args.out)
+    if args.jdbc_url:
+        publish_report(result, args.jdbc_url, args.table, dict(kv.split("=", 1) for kv in args.jdbc_prop))
     if args.show:
         result.show(args.show, truncate=False)
-    if not args.out and not args.show:
+    if not args.out and not args.show and not args.jdbc_url:
         result.write.format("noop").mode("overwrite").save()
     return 0
 

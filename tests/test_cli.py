@@ -21,3 +21,23 @@ def test_run_stores_the_result_and_refuses_an_existing_folder(spark, sf001, tmp_
     assert stored.count() == JOBS["atp_by_type"](spark, sf001).count()
     with pytest.raises(Exception):
         main(["run", "atp_by_type", "--root", sf001, "--out", out])
+
+
+def test_run_replaces_a_database_table(spark, sf001):
+    import uuid
+
+    from railscope.sources.jdbc import read_jdbc
+
+    url = f"jdbc:derby:memory:cli_{uuid.uuid4().hex[:8]};create=true"
+    expected = sorted(tuple(r) for r in JOBS["atp_driver_violations"](spark, sf001).collect())
+    for _ in range(2):
+        assert main(["run", "atp_driver_violations", "--root", sf001, "--jdbc-url", url,
+                     "--table", "DRIVER_VIOLATIONS"]) == 0
+    back = read_jdbc(spark, url, "DRIVER_VIOLATIONS")
+    assert [c.lower() for c in back.columns][:3] == ["driver_id", "data_all", "option_all"]
+    assert sorted(tuple(r) for r in back.collect()) == expected
+
+
+def test_jdbc_url_needs_a_table(sf001):
+    with pytest.raises(SystemExit):
+        main(["run", "atp_by_type", "--root", sf001, "--jdbc-url", "jdbc:derby:memory:x;create=true"])
