@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from railscope.functions.bands import humidity_band, speed_band, temperature_band, weather_label
 from railscope.functions.parsing import event_millis, train_series
+from railscope.session import checkpoint_root
 
 OVERHAUL = "检修"  # maintenance action "overhaul"; any other non-empty action is a replacement
 LABELS = ("hum", "tem", "wea", "spe")
@@ -91,11 +92,20 @@ def duration_tags(df: DataFrame) -> DataFrame:
     train with a large share of the data spreads over many tasks; gaps inside
     a (train, partition) piece come from ``lead``, and the gap across two
     pieces from a small window over one summary row per piece.
+
+    Both branches must see the same pieces.  Spark runs the one range
+    shuffle once and hands it to both (exchange reuse, on by default); when
+    a session turns reuse off, the pieces are checkpointed instead, since a
+    second range shuffle would sample its own bounds.
     """
     order = ["t", "uuid", *LABELS]
     rows = (df.select("train_id", event_millis("data_time").alias("t"), "uuid", *condition_labels())
             .where(F.col("t").isNotNull()))
     pieces = rows.repartitionByRange("train_id", *order).withColumn("_piece", F.spark_partition_id())
+    spark = df.sparkSession
+    if spark.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
+        checkpoint_root(spark)
+        pieces = pieces.checkpoint(eager=True)
 
     inner_w = Window.partitionBy("train_id", "_piece").orderBy(*order)
     inner = (pieces.withColumn("_next", F.lead("t").over(inner_w)).where(F.col("_next").isNotNull())

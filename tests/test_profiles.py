@@ -41,27 +41,47 @@ def test_duration_crosses_noon_and_ignores_input_order(spark):
         assert got == {("3001003", t): 120_000 for t in ("hum:80~100", "tem:10~30", "wea:雪", "spe:0~100")}
 
 
-def test_duration_survives_many_partitions_for_one_train(spark):
-    # A single hot train spread across many range partitions must get the same totals.
-    n = 5000
+def _brute_force_durations(df):
+    """Per (train, tag): gaps to the next row over one window per train, with no splitting."""
+    from pyspark.sql import Window
+
+    from railscope.functions.parsing import event_millis
+    from railscope.operators.profiles import LABELS, condition_labels
+
+    order = ["t", "uuid", *LABELS]
+    rows = (df.select("train_id", event_millis("data_time").alias("t"), "uuid", *condition_labels())
+            .where(F.col("t").isNotNull()))
+    w = Window.partitionBy("train_id").orderBy(*order)
+    gaps = rows.withColumn("gap", F.lead("t").over(w) - F.col("t")).where(F.col("gap").isNotNull())
+    tags = gaps.select("train_id", "gap", F.explode(F.array(*[F.col(c) for c in LABELS])).alias("tag"))
+    return {(r.train_id, r.tag): r.duration_ms
+            for r in tags.groupBy("train_id", "tag").agg(F.sum("gap").alias("duration_ms")).collect()}
+
+
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_duration_survives_many_partitions_for_one_train(spark, reuse):
+    # A single hot train spread across many range partitions must get the same totals as one
+    # unsplit window, also when the session does not reuse exchanges.  Gaps are irregular so
+    # that a gap lost at one piece boundary cannot hide behind one counted twice at another.
+    n = 20000
+    step = F.col("id") * 7 + (F.col("id") * F.col("id")) % 13
     df = (spark.range(n).select(
-        F.lit("3912088").alias("train_id"),
-        F.date_format(F.timestamp_seconds(F.lit(1709251200) + F.col("id") * 7), "yyyyMMddHHmmss").alias("data_time"),
+        F.when(F.col("id") % 50 == 0, F.lit("3001004")).otherwise(F.lit("3912088")).alias("train_id"),
+        F.date_format(F.timestamp_seconds(F.lit(1709251200) + step), "yyyyMMddHHmmss").alias("data_time"),
         F.format_string("%06d", "id").alias("uuid"),
         (F.col("id") % 97).cast("string").alias("humidity"),
         (F.col("id") % 41 - 20).cast("string").alias("temperature"),
         F.lit("晴").alias("weather"), (F.col("id") % 400).cast("string").alias("speed")))
     full = df.select(*[F.col(c) if c in df.columns else F.lit("").alias(c) for c in TELEMETRY_FIELDS])
+    expected = _brute_force_durations(full)
     spark.conf.set("spark.sql.shuffle.partitions", "37")
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
     try:
-        got = duration_tags(full)
-        per_kind = {}
-        for r in got.collect():
-            kind = r.tag.split(":")[0]
-            per_kind[kind] = per_kind.get(kind, 0) + r.duration_ms
+        got = {(r.train_id, r.tag): r.duration_ms for r in duration_tags(full).collect()}
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
-    assert per_kind == {k: (n - 1) * 7000 for k in ("hum", "tem", "wea", "spe")}
+        spark.conf.set("spark.sql.exchange.reuse", "true")
+    assert got == expected
 
 
 @pytest.mark.parametrize("name", ["train_profiles", "train_profile_map"])
