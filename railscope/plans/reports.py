@@ -101,6 +101,21 @@ def atp_by_build_date_dirty(spark: SparkSession, root: str) -> DataFrame:
     return dirty
 
 
+def store_atp_by_build_date_split(spark: SparkSession, root: str, out: str) -> tuple[DataFrame, DataFrame]:
+    """Compute the build-month report once and store its clean and dirty rows as two outputs.
+
+    One write routes each row by its clean flag into ``out/is_clean=true`` or
+    ``out/is_clean=false``, so the telemetry is scanned and aggregated once
+    for both.  ``out`` must be a new folder.  Returns (clean, dirty) as stored.
+    """
+    report = atp_by_build_date(spark, root)
+    flagged = report.withColumn("is_clean", F.coalesce(F.col("is_clean"), F.lit(False)))
+    flagged.write.mode("errorifexists").partitionBy("is_clean").parquet(out)
+    stored = spark.read.parquet(out).withColumn("is_clean", F.col("is_clean").cast("boolean"))
+    cols = [c for c in report.columns if c != "is_clean"]
+    return stored.where(F.col("is_clean")).select(*cols), stored.where(~F.col("is_clean")).select(*cols)
+
+
 def atp_driver_violations(spark: SparkSession, root: str) -> DataFrame:
     """Per driver (position 44): rows, operations, and faults during invalid operations."""
     return driver_violation_report(read_telemetry(spark, root))

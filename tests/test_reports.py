@@ -21,3 +21,16 @@ def test_clean_and_dirty_outputs(spark, sf01, name):
     from railscope.plans import reports
 
     assert_matches(getattr(reports, name)(spark, sf01), sf01, check_sql(name))
+
+
+@pytest.mark.parametrize("root", ["sf01", "odd"])
+def test_clean_and_dirty_stored_in_one_pass(spark, request, root, tmp_path):
+    from railscope.plans import reports
+
+    path = request.getfixturevalue(root)
+    clean, dirty = reports.store_atp_by_build_date_split(spark, path, str(tmp_path / "split"))
+    assert clean.columns == dirty.columns == reports.atp_by_build_date_clean(spark, path).columns
+    assert_matches(clean, path, check_sql("atp_by_build_date_clean"))
+    assert_matches(dirty, path, check_sql("atp_by_build_date_dirty"))
+    with pytest.raises(Exception):
+        reports.store_atp_by_build_date_split(spark, path, str(tmp_path / "split"))
