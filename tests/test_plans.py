@@ -66,3 +66,20 @@ def test_alarm_mark_reaches_the_scan(spark, sf01):
 def test_duration_tags_range_partition_the_train_order(spark, sf01):
     text = plan(profiles.train_duration_tags(spark, sf01))
     assert "rangepartitioning(train_id" in text
+
+
+def test_duration_tags_run_one_range_shuffle_for_both_branches(spark, sf01):
+    df = profiles.train_duration_tags(spark, sf01)
+    df.collect()
+    final = plan(df).split("Initial Plan")[0]
+    lines = final.splitlines()
+    run = [l for l in lines if "Exchange rangepartitioning(train_id" in l and "ReusedExchange" not in l]
+    reused = [l for l in lines if "ReusedExchange" in l and "rangepartitioning(train_id" in l]
+    assert len(run) == 1 and len(reused) == 1
+
+
+def test_attribute_tags_scan_telemetry_once(spark, sf01):
+    df = profiles.train_attribute_tags(spark, sf01)
+    df.collect()
+    final = plan(df).split("Initial Plan")[0]
+    assert len(re.findall(r"FileScan parquet \S*\[[^\]]*driver_id", final)) == 1
