@@ -109,6 +109,8 @@ def _each_batch(store: VersionedTable, counters: VersionedTable | None,
     def run(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.persist()
         try:
+            if batch.isEmpty():
+                return
             store.upsert(batch, epoch_id)
             if to_counters is not None and (counters is not None or counter_sink is not None):
                 rows = to_counters(batch)
@@ -128,7 +130,8 @@ def start_totals(aggregated: DataFrame, store: VersionedTable, checkpoint: str,
                  counter_sink: BatchSink | None = None) -> StreamingQuery:
     """Run a streaming aggregation in update mode, upserting absolute totals per micro-batch.
 
-    Spark runs no micro-batch when no new data arrived.  The checkpoint holds
+    Spark runs no micro-batch when no new data arrived; a batch that still
+    comes out empty (one run only to move a watermark) writes nothing.  The checkpoint holds
     source offsets and aggregation state; keep one per query.  ``counter_sink``
     (for example ``sinks.kv.counter_writer``) also receives each batch's
     counter rows, as absolute values.

@@ -149,3 +149,14 @@ def test_wire_relay_stream_equals_batch_lines(spark, sf01, tmp_path):
     relayed = spark.read.text(str(tmp_path / "out")).withColumnRenamed("value", "line")
     batch = wire_lines(spark.read.parquet(f"{sf01}/wire_messages.parquet")).select("line")
     _same(relayed, batch)
+
+
+def test_empty_batch_writes_nothing(spark, tmp_path):
+    from railscope.streaming.live import _each_batch
+
+    store = VersionedTable(str(tmp_path / "totals"), ["bureau"])
+    run = _each_batch(store, None, None)
+    run(spark.createDataFrame([], "bureau string, data_all bigint"), 3)
+    assert not (tmp_path / "totals").exists()
+    run(spark.createDataFrame([("京", 1)], "bureau string, data_all bigint"), 4)
+    assert [(r.bureau, r.data_all) for r in store.read(spark).collect()] == [("京", 1)]
