@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from railscope.functions.parsing import _col, to_double, to_int
+from railscope.functions.parsing import _col, to_double, to_double_or_null, to_int, to_int_or_null
 
 # Label of a value that falls in no band ("data invalid").
 INVALID = "数据不合法"
@@ -26,11 +26,12 @@ SPEED_BANDS = ((0, 100, "spe:0~100"), (100, 200, "spe:100~200"), (200, 300, "spe
                (300, 350, "spe:300~350"))
 
 
-def _parse(c: Column | str, numeric: str) -> Column:
+def _parse(c: Column | str, numeric: str, strict: bool = False) -> Column:
+    """The value as a number; unparsable text is -1, or NULL (no band) with ``strict``."""
     if numeric == "int":
-        return to_int(c)
+        return to_int_or_null(c) if strict else to_int(c)
     if numeric == "double":
-        return to_double(c)
+        return to_double_or_null(c) if strict else to_double(c)
     raise ValueError(f"numeric must be 'int' or 'double', not {numeric!r}")
 
 
@@ -47,9 +48,12 @@ def humidity_band(c: Column | str, numeric: str = "int") -> Column:
     return _band(_parse(c, numeric), HUMIDITY_BANDS, "hum")
 
 
-def temperature_band(c: Column | str, numeric: str = "int") -> Column:
-    """Temperature band.  An unparsable value is -1 and so falls in ``tem:-10~10``."""
-    return _band(_parse(c, numeric), TEMPERATURE_BANDS, "tem")
+def temperature_band(c: Column | str, numeric: str = "int", strict: bool = False) -> Column:
+    """Temperature band.  An unparsable value is -1 and so falls in ``tem:-10~10``.
+
+    With ``strict`` an unparsable value gets the invalid label instead.
+    """
+    return _band(_parse(c, numeric, strict), TEMPERATURE_BANDS, "tem")
 
 
 def speed_band(c: Column | str) -> Column:

@@ -20,10 +20,25 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def to_int_or_null(c: Column | str) -> Column:
+    """Parse a 32-bit integer (sign and digits only); anything else is NULL."""
+    c = _col(c)
+    return F.when(c.rlike(_INT_TEXT), c.try_cast("int"))
+
+
 def to_int(c: Column | str) -> Column:
     """Parse a 32-bit integer; anything else (blank, spaces, decimals, overflow) is -1."""
-    c = _col(c)
-    return F.when(c.rlike(_INT_TEXT), F.coalesce(c.try_cast("int"), F.lit(-1))).otherwise(F.lit(-1))
+    return F.coalesce(to_int_or_null(c), F.lit(-1))
+
+
+def to_double_or_null(c: Column | str) -> Column:
+    """Parse a decimal number, ignoring surrounding white space and control characters; else NULL.
+
+    Blanks, text, NaN and infinities are all NULL.
+    """
+    d = _col(c).try_cast("double")
+    bad = d.isNull() | F.isnan(d) | (F.abs(d) == F.lit(float("inf")))
+    return F.when(~bad, d)
 
 
 def to_double(c: Column | str) -> Column:
@@ -31,9 +46,7 @@ def to_double(c: Column | str) -> Column:
 
     Blanks, text, NaN and infinities all become -1.0.
     """
-    d = _col(c).try_cast("double")
-    bad = d.isNull() | F.isnan(d) | (F.abs(d) == F.lit(float("inf")))
-    return F.when(bad, F.lit(-1.0)).otherwise(d)
+    return F.coalesce(to_double_or_null(c), F.lit(-1.0))
 
 
 def is_real_time(c: Column | str) -> Column:

@@ -115,6 +115,16 @@ def test_temperature_bands(spark):
     assert _values(spark, temperature_band("v", "double"), ["NaN", "abc"]) == ["tem:-10~10", "tem:-10~10"]
 
 
+def test_strict_temperature_bands_send_unparsable_text_to_invalid(spark):
+    values = ["", "abc", "1.5", "-1", "15", None]
+    assert _values(spark, temperature_band("v", strict=True), values) == [
+        "tem:数据不合法", "tem:数据不合法", "tem:数据不合法", "tem:-10~10", "tem:10~30", "tem:数据不合法"]
+    assert _values(spark, temperature_band("v", "double", strict=True), ["NaN", "abc", " 1.5", "-1"]) == [
+        "tem:数据不合法", "tem:数据不合法", "tem:-10~10", "tem:-10~10"]
+    assert _values(spark, temperature_band("v"), values) == [
+        "tem:-10~10", "tem:-10~10", "tem:-10~10", "tem:-10~10", "tem:10~30", "tem:-10~10"]
+
+
 def test_speed_bands(spark):
     assert _values(spark, speed_band("v"), ["100", "100.5", "350", "351", "NaN", "", " 88", "Infinity"]) == [
         "spe:0~100", "spe:100~200", "spe:300~350", "spe:数据不合法", "spe:数据不合法", "spe:数据不合法",
