@@ -150,3 +150,14 @@ def test_live_counters_reach_a_hash_with_absolute_values(spark, sf01, tmp_path):
     in_hash = dict(FileHash(db).hscan("faults:atp"))
     in_table = {f"{r.dimension}|{r.key}|{r.metric}": str(r.value) for r in counters.read(spark).collect()}
     assert in_hash == in_table and len(in_hash) > 0
+
+
+def test_database_dictionary_keeps_one_row_per_key(spark):
+    url = derby("dict")
+    rows = spark.createDataFrame([("a", "2020-01", 2), ("a", "2021-05", 1), ("b", "2019-09", 7), ("a", "2020-02", 2)],
+                                 "train_id string, build_date string, seq int")
+    append_jdbc(rows, url, "D", column_types=varchar_types(rows, columns=["train_id", "build_date"]))
+    by_value = C.database_dictionary(spark, url, "D", "train_id", "build_date")
+    assert sorted(tuple(r) for r in by_value.collect()) == [("a", "2021-05"), ("b", "2019-09")]
+    by_order = C.database_dictionary(spark, url, "D", "train_id", "build_date", order_col="seq")
+    assert sorted(tuple(r) for r in by_order.collect()) == [("a", "2020-02"), ("b", "2019-09")]
