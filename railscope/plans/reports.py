@@ -9,7 +9,7 @@ exactly, and count repeats each time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railscope.functions.faults import ATP, BALISE, SIGNAL, FaultFamily
@@ -101,15 +101,19 @@ def atp_by_build_date_dirty(spark: SparkSession, root: str) -> DataFrame:
     return dirty
 
 
-def store_atp_by_build_date_split(spark: SparkSession, root: str, out: str) -> tuple[DataFrame, DataFrame]:
+def store_atp_by_build_date_split(spark: SparkSession, root: str, out: str,
+                                  is_clean: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """Compute the build-month report once and store its clean and dirty rows as two outputs.
 
     One write routes each row by its clean flag into ``out/is_clean=true`` or
     ``out/is_clean=false``, so the telemetry is scanned and aggregated once
-    for both.  ``out`` must be a new folder.  Returns (clean, dirty) as stored.
+    for both.  ``is_clean`` replaces the default test (a seven-character
+    key); it may use any report column.  ``out`` must be a new folder.
+    Returns (clean, dirty) as stored.
     """
     report = atp_by_build_date(spark, root)
-    flagged = report.withColumn("is_clean", F.coalesce(F.col("is_clean"), F.lit(False)))
+    flag = F.col("is_clean") if is_clean is None else is_clean
+    flagged = report.withColumn("is_clean", F.coalesce(flag, F.lit(False)))
     flagged.write.mode("errorifexists").partitionBy("is_clean").parquet(out)
     stored = spark.read.parquet(out).withColumn("is_clean", F.col("is_clean").cast("boolean"))
     cols = [c for c in report.columns if c != "is_clean"]
