@@ -20,3 +20,29 @@ def test_live_job_matches_duckdb(spark, request, root, name):
 
 def test_live_balise_rollups_match_duckdb(spark, sf01):
     assert_matches(live.live_balise_rollups(spark, sf01), sf01, check_sql("live_balise_rollups"))
+
+
+def test_watermarked_windows_equal_batch_minutes_when_nothing_is_late(spark, sf01):
+    # The whole table arrives in one micro-batch, so no record is behind the watermark:
+    # every one-minute window must equal a plain batch count per truncated minute.
+    from pyspark.sql import functions as F
+
+    from railscope.functions.faults import ATP, BALISE
+    from railscope.functions.parsing import event_millis
+    from railscope.operators.records import parse_records
+    from railscope.streaming.live import live_watermarked_totals
+
+    got = {(r.family, r.window_start, r.metric): r.value for r in live_watermarked_totals(spark, sf01).collect()}
+    rows = (parse_records(spark.read.parquet(f"{sf01}/log_lines.parquet"))
+            .withColumn("_m", F.date_trunc("minute", F.timestamp_millis(event_millis("data_time"))))
+            .where(F.col("_m").isNotNull()))
+    want = {}
+    for fam in (ATP, BALISE):
+        aggs = [F.count(F.lit(1)).alias("data_all"), F.count_if(fam.has_fault()).alias("all_error")]
+        aggs += [F.count_if(fam.category_code() == i).alias(name) for i, (name, _) in enumerate(fam.categories, 1)]
+        for r in rows.groupBy("_m").agg(*aggs).collect():
+            for metric, value in r.asDict().items():
+                if metric != "_m":
+                    want[(fam.name, r["_m"], metric)] = value
+    assert len(got) > 0
+    assert got == want
