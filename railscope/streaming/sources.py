@@ -7,13 +7,18 @@ from pyspark.sql import functions as F
 
 from railscope.schema import LINES_SCHEMA
 
+# Most new files one micro-batch takes, so a backlog (after an outage, or at
+# the first start over a full folder) is worked off in bounded batches.
+DEFAULT_MAX_FILES_PER_TRIGGER = 1000
+
 
 def read_stream(spark: SparkSession, format: str = "kafka", options: dict[str, str] | None = None) -> DataFrame:
     """Record lines from a message topic; only message values are used.
 
     For Kafka pass ``kafka.bootstrap.servers`` and ``subscribe``; the start
     defaults to the earliest offset, and after a restart the query's
-    checkpoint decides where reading resumes.
+    checkpoint decides where reading resumes.  Pass ``maxOffsetsPerTrigger``
+    to bound how much of a backlog one micro-batch takes.
     """
     opts = {"startingOffsets": "earliest", **(options or {})} if format == "kafka" else dict(options or {})
     df = spark.readStream.format(format).options(**opts).load()
@@ -21,8 +26,11 @@ def read_stream(spark: SparkSession, format: str = "kafka", options: dict[str, s
 
 
 def stream_log_files(spark: SparkSession, folder: str, glob: str | None = None,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Lines of new text files arriving in ``folder``, with the file they came from."""
+                     max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER) -> DataFrame:
+    """Lines of new text files arriving in ``folder``, with the file they came from.
+
+    Each micro-batch takes at most ``max_files_per_trigger`` new files (None: all of them).
+    """
     r = spark.readStream.option("lineSep", "\n")
     if glob:
         r = r.option("pathGlobFilter", glob)
@@ -32,8 +40,11 @@ def stream_log_files(spark: SparkSession, folder: str, glob: str | None = None,
 
 
 def stream_lines_table(spark: SparkSession, root: str, table: str = "log_lines",
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stored ``(path, line_no, line)`` table read as a stream of new Parquet files."""
+                       max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER) -> DataFrame:
+    """A stored ``(path, line_no, line)`` table read as a stream of new Parquet files.
+
+    Each micro-batch takes at most ``max_files_per_trigger`` new files (None: all of them).
+    """
     r = (spark.readStream.schema(LINES_SCHEMA).option("pathGlobFilter", f"{table}.parquet")
          .option("recursiveFileLookup", "false"))
     if max_files_per_trigger:

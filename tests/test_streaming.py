@@ -160,3 +160,20 @@ def test_empty_batch_writes_nothing(spark, tmp_path):
     assert not (tmp_path / "totals").exists()
     run(spark.createDataFrame([("京", 1)], "bureau string, data_all bigint"), 4)
     assert [(r.bureau, r.data_all) for r in store.read(spark).collect()] == [("京", 1)]
+
+
+def test_file_stream_works_off_a_backlog_in_bounded_batches(spark, tmp_path):
+    from railscope.streaming.sources import stream_log_files
+
+    src = tmp_path / "logs"
+    src.mkdir()
+    for i in range(3):
+        (src / f"part-{i}.log").write_text(f"a{i}|x\nb{i}|y\n", encoding="utf-8")
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    q = (stream_log_files(spark, str(src), max_files_per_trigger=1).writeStream.format("parquet")
+         .option("path", out).option("checkpointLocation", ckpt).trigger(availableNow=True).start())
+    q.awaitTermination()
+    batches = [p for p in q.recentProgress if p["numInputRows"] > 0]
+    assert len(batches) == 3
+    got = sorted(r.line for r in spark.read.parquet(out).collect())
+    assert got == sorted(f"{k}{i}|{v}" for i in range(3) for k, v in (("a", "x"), ("b", "y")))
