@@ -29,3 +29,21 @@ def test_job_matches_duckdb(spark, sf01, name):
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_duckdb_on_odd_rows(spark, odd, name):
     assert_matches(JOBS[name](spark, odd), odd, check_sql(name))
+
+
+@pytest.mark.parametrize("root", ["sf01", "odd"])
+def test_weather_join_past_the_broadcast_limit_gives_the_same_rows(spark, request, root):
+    # With no broadcast allowed, the location join falls back to a shuffle join.
+    from railscope.operators.weather import enrich_weather
+    from railscope.sources.tables import read_table, read_telemetry
+
+    path = request.getfixturevalue(root)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = enrich_weather(read_telemetry(spark, path), read_table(spark, path, "weather_responses"),
+                            max_broadcast_rows=0)
+        assert "SortMergeJoin" in df._jdf.queryExecution().executedPlan().toString()
+        assert_matches(df, path, check_sql("enrich_weather"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
