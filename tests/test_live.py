@@ -46,3 +46,16 @@ def test_watermarked_windows_equal_batch_minutes_when_nothing_is_late(spark, sf0
                     want[(fam.name, r["_m"], metric)] = value
     assert len(got) > 0
     assert got == want
+
+
+def test_live_report_with_dictionaries_past_the_broadcast_limit(spark, sf01, monkeypatch):
+    # Dictionaries that are not broadcast are joined to each micro-batch by a shuffle join.
+    import railscope.streaming.live as streaming_live
+
+    monkeypatch.setattr(streaming_live, "sized_broadcast", lambda dim: dim)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert_matches(live.live_atp_by_build_date(spark, sf01), sf01, check_sql("live_atp_by_build_date"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
