@@ -2,13 +2,16 @@
 
 Suffixes are told apart digit by digit, and only through the first 200 bytes. The first digit of a window is its
 lowest-hashed block of ``BLOCK`` bytes. Consecutive windows with the same block form a run, so a text needs one row
-for dozens of suffixes. Three passes follow, each on what the last one left together:
+for dozens of suffixes. Each pass groups what the last one left together by the next digit:
 
-1. Group runs by their block. A run alone in its group holds no repeated window.
-2. Within a group, split by the bytes that the whole run covers. If two runs agree, all their windows are repeated.
-3. Split what remains window by window, through all 200 bytes.
+1. Runs by their block. A run alone in its group holds no repeated window.
+2. Within a group, runs by all the bytes they cover. If two runs agree, all their windows are repeated.
+3. What remains is cut into pieces of ``PIECE`` windows at fixed distances from the block. Pieces are grouped by the
+   core that all their windows share, and compared as a whole like runs.
+4. Pieces that agree in their core only are compared window by window, through all 200 bytes.
 
-Groups of equal windows are exactly the repeated passages. Digits are compared as pairs of 64-bit hashes.
+Groups of equal windows are exactly the repeated passages. Digits longer than a few bytes are compared as pairs of
+64-bit hashes.
 
 Null texts count as empty. Texts shorter than a window keep everything. Equal rows repeat each other.
 """
@@ -24,25 +27,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railscope.llm.hashing import minimizers, prefix_hashes, slices, substring_hashes
-from railscope.llm.storage import stored
+from railscope.llm.storage import discard, stored
 from railscope.session import ship_package
 
 WINDOW = 200
 BLOCK = 60
+PIECE = 16
+CORE = WINDOW - PIECE + 1
 
-RUNS = "doc_id bigint, text_hash bigint, start int, windows int, block bigint, run bigint"
-WINDOWS = "block bigint, run bigint, nth int, window bigint"
+RUNS = "doc_id bigint, text_hash bigint, start int, windows int, anchor int, block bigint, run bigint"
+PIECES = ("doc_id bigint, text_hash bigint, block bigint, core bigint, at int, least int, most int, before binary, "
+          "after binary")
 REPORT = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
 
 
 def window_runs(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     """Runs of windows that share their first digit.
 
-    Returns text index, start, number of windows, hash of the shared block and hash of all bytes of each run.
+    Returns text index, start, number of windows, start of the shared block, its hash and the hash of all bytes of
+    each run.
     """
     data = np.frombuffer(b"".join(texts), dtype=np.uint8)
     if len(data) < WINDOW:
-        return tuple(np.zeros(0, dtype=np.int64) for _ in range(5))
+        return tuple(np.zeros(0, dtype=np.int64) for _ in range(6))
     bounds = np.cumsum([0, *map(len, texts)])
     prefix = prefix_hashes(data)
     at = np.arange(len(data) - BLOCK + 1)
@@ -51,42 +58,58 @@ def window_runs(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     owner = np.repeat(np.arange(len(texts)), np.diff(bounds))[: len(lowest)]
     inside = np.flatnonzero(bounds[owner + 1] - at[: len(lowest)] >= WINDOW)
     if not len(inside):
-        return tuple(np.zeros(0, dtype=np.int64) for _ in range(5))
+        return tuple(np.zeros(0, dtype=np.int64) for _ in range(6))
     lowest = lowest[inside]
     first = np.flatnonzero(np.r_[True, (np.diff(lowest) != 0) | (np.diff(inside) != 1)])
     starts, ends = inside[first], np.r_[inside[first[1:] - 1], inside[-1]]
     text = owner[starts]
-    return (text, starts - bounds[text], ends - starts + 1, blocks[lowest[first]].view(np.int64),
+    return (text, starts - bounds[text], ends - starts + 1, lowest[first] - bounds[text], blocks[lowest[first]].view(np.int64),
             substring_hashes(prefix, starts, ends + WINDOW).view(np.int64))
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, last, texts in slices(batch["text"]):
-            text, start, windows, block, run = window_runs(texts)
+            text, start, windows, anchor, block, run = window_runs(texts)
             rows = pa.array(text + first)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].take(rows), batch["text_hash"].take(rows), pa.array(start, pa.int32()),
-                 pa.array(windows, pa.int32()), pa.array(block), pa.array(run)],
-                ["doc_id", "text_hash", "start", "windows", "block", "run"])
+                 pa.array(windows, pa.int32()), pa.array(anchor, pa.int32()), pa.array(block), pa.array(run)],
+                ["doc_id", "text_hash", "start", "windows", "anchor", "block", "run"])
 
 
-def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hash of every window of the asked-for runs."""
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut the asked-for runs into pieces.
+
+    A piece has its core at ``at``. Its windows start ``least`` to ``most`` bytes before that, and ``before`` and
+    ``after`` are the bytes around the core that they cover.
+    """
     for batch in batches:
         asked = batch["asked"].to_pylist()
         for first, last, texts in slices(batch["text"]):
-            data = np.frombuffer(b"".join(texts), dtype=np.uint8)
+            joined = b"".join(texts)
             bounds = np.cumsum([0, *map(len, texts)])
-            runs = [(run["block"], run["run"], run["start"] + bounds[i], run["windows"])
+            runs = [(i, run["block"], run["start"], run["windows"], run["anchor"])
                     for i in range(last - first) for run in asked[first + i]]
-            block, run, start, count = (np.array(column, dtype=np.int64) for column in zip(*runs, strict=True))
-            nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-            at = np.repeat(start, count) + nth
-            window = substring_hashes(prefix_hashes(data), at, at + WINDOW).view(np.int64)
+            text, block, start, windows, anchor = (np.array(column, dtype=np.int64) for column in zip(*runs, strict=True))
+            far = anchor - start
+            near = far - windows + 1
+            count = far // PIECE - near // PIECE + 1
+            run = np.repeat(np.arange(len(runs)), count)
+            nth = near[run] // PIECE + np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count)
+            least = np.maximum(near[run] - nth * PIECE, 0)
+            most = np.minimum(far[run] - nth * PIECE, PIECE - 1)
+            at = anchor[run] - nth * PIECE
+            here = at + bounds[text[run]]
+            core = substring_hashes(prefix_hashes(np.frombuffer(joined, dtype=np.uint8)), here, here + CORE)
+            rows = pa.array(text[run] + first)
+            edges = list(zip(here.tolist(), least.tolist(), most.tolist(), strict=True))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(block, count)), pa.array(np.repeat(run, count)), pa.array(nth, pa.int32()),
-                 pa.array(window)], ["block", "run", "nth", "window"])
+                [batch["doc_id"].take(rows), batch["text_hash"].take(rows), pa.array(block[run]), pa.array(core.view(np.int64)),
+                 pa.array(at, pa.int32()), pa.array(least, pa.int32()), pa.array(most, pa.int32()),
+                 pa.array([joined[i - high : i] for i, _, high in edges], pa.binary()),
+                 pa.array([joined[i + CORE : i + WINDOW - low] for i, low, _ in edges], pa.binary())],
+                ["doc_id", "text_hash", "block", "core", "at", "least", "most", "before", "after"])
 
 
 def cut_spans(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int, int]:
@@ -123,36 +146,54 @@ def _same(left: str, right: str) -> Column:
     return F.col(left).eqNullSafe(F.col(right))
 
 
+def _next_digit(rows: DataFrame, group: list[str], digit: list[str], place: list[str]) -> tuple[DataFrame, ...]:
+    """Split groups by the next digit.
+
+    Returns the rows that agree with another one, one row of each kind in groups that have several kinds, and the
+    written table of kinds that both read.
+    """
+    key = [*group, *digit]
+    kinds = stored(rows.groupBy(*key).agg(F.count("*").alias("copies"), F.min(F.struct(*place)).alias("place")), "repeat-kinds")
+    equal = rows.join(kinds.where("copies > 1").select(*key), key, "left_semi")
+    mixed = kinds.groupBy(*group).agg(F.count("*").alias("kinds")).where("kinds > 1").select(*group)
+    return equal, kinds.join(mixed, group).select(*key, "place.*"), kinds
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """Byte ranges ``start`` to ``stop`` covered by repeated windows, by ``doc_id`` and ``text_hash``."""
-    runs = stored(docs.mapInArrow(_runs, RUNS), "repeat-runs")
+    """The byte ranges (``start`` to ``stop``) that repeated windows cover in each text, as a written table.
 
-    # First pass: only runs that share their block with another one can hold repeated windows.
+    Texts are named by ``of`` (the document) and ``hash``; those without repeated windows are left out.
+    """
+    runs = stored(docs.mapInArrow(_runs, RUNS), "repeat-runs")
     blocks = runs.groupBy("block").agg(F.count("*").alias("held")).where("held > 1").select("block")
     shared = stored(runs.join(blocks, "block"), "repeat-shared")
-
-    # Second pass: runs that are equal as a whole are repeated as a whole.
-    place = F.struct("doc_id", "text_hash", "start", "windows")
-    kinds = stored(shared.groupBy("block", "run").agg(F.count("*").alias("copies"), F.min(place).alias("place")),
-                   "repeat-kinds")
-    whole = shared.join(kinds.where("copies > 1").select("block", "run"), ["block", "run"], "left_semi").select(
-        "doc_id", "text_hash", "start", (F.col("start") + F.col("windows") - 1 + WINDOW).alias("stop"))
-
-    # Third pass: one run of each kind stands for its copies where a block has several kinds.
-    mixed = kinds.groupBy("block").agg(F.count("*").alias("kinds")).where("kinds > 1").select("block")
-    asked = (kinds.join(mixed, "block").select("place.*", "block", "run")
-             .groupBy(F.col("doc_id").alias("of"), F.col("text_hash").alias("hash"))
-             .agg(F.collect_list(F.struct("block", "run", "start", "windows")).alias("asked")))
-    windows = stored(docs.join(asked, _same("doc_id", "of") & _same("text_hash", "hash"))
-                     .select("text", "asked").mapInArrow(_windows, WINDOWS), "repeat-windows")
-    # A run never holds the same window twice: both would have to stand at the same distance from the shared block.
-    equal = (windows.groupBy("block", "window").agg(F.min("run").alias("least"), F.max("run").alias("most"))
-             .where("least < most").select("block", "window"))
-    single = kinds.where("copies = 1").select("block", "run", "place")
-    part = (windows.join(equal, ["block", "window"]).join(single, ["block", "run"])
-            .select("place.doc_id", "place.text_hash", (F.col("place.start") + F.col("nth")).alias("start"))
-            .withColumn("stop", F.col("start") + WINDOW))
-    return whole.union(part)
+    discard(runs)
+
+    equal_runs, rest, run_kinds = _next_digit(shared, ["block"], ["run"], ["doc_id", "text_hash", "start", "windows", "anchor"])
+    spans = equal_runs.select("doc_id", "text_hash", "start", (F.col("start") + F.col("windows") - 1 + WINDOW).alias("stop"))
+
+    # One run of each kind stands for its copies from here on.
+    asked = rest.groupBy(F.col("doc_id").alias("of"), F.col("text_hash").alias("hash")).agg(
+        F.collect_list(F.struct("block", "start", "windows", "anchor")).alias("asked"))
+    pieces = stored(docs.join(asked, _same("doc_id", "of") & _same("text_hash", "hash"))
+                    .select("doc_id", "text_hash", "text", "asked").mapInArrow(_pieces, PIECES), "repeat-pieces")
+    equal_pieces, rest, piece_kinds = _next_digit(pieces, ["block", "core"], ["least", "most", "before", "after"],
+                                     ["doc_id", "text_hash", "at"])
+    spans = spans.union(equal_pieces.select("doc_id", "text_hash", (F.col("at") - F.col("most")).alias("start"),
+                                            (F.col("at") - F.col("least") + WINDOW).alias("stop")))
+
+    windows = rest.withColumn("ahead", F.explode(F.sequence("least", "most"))).select(
+        "block", "core", "ahead", "doc_id", "text_hash", (F.col("at") - F.col("ahead")).alias("start"),
+        F.expr("substring(before, most - ahead + 1, ahead)").alias("before"),
+        F.expr(f"substring(after, 1, {PIECE - 1} - ahead)").alias("after"))
+    key = ["block", "core", "ahead", "before", "after"]
+    equal = windows.groupBy(*key).agg(F.count("*").alias("held")).where("held > 1").select(*key)
+    spans = spans.union(windows.join(equal, key, "left_semi")
+                        .select("doc_id", "text_hash", "start", (F.col("start") + WINDOW).alias("stop")))
+    listed = stored(spans.groupBy(F.col("doc_id").alias("of"), F.col("text_hash").alias("hash"))
+                    .agg(F.collect_set(F.struct("start", "stop")).alias("spans")), "repeat-spans")
+    discard(shared, run_kinds, pieces, piece_kinds)
+    return listed
 
 
 def repeat_report(docs: DataFrame, with_text: bool = False) -> DataFrame:
@@ -162,8 +203,6 @@ def repeat_report(docs: DataFrame, with_text: bool = False) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    spans = stored(repeated_spans(rows).groupBy(F.col("doc_id").alias("of"), F.col("text_hash").alias("hash"))
-                   .agg(F.collect_set(F.struct("start", "stop")).alias("spans")), "repeat-spans")
-    return (rows.join(spans, _same("doc_id", "of") & _same("text_hash", "hash"), "left")
+    return (rows.join(repeated_spans(rows), _same("doc_id", "of") & _same("text_hash", "hash"), "left")
             .select("doc_id", "text", "spans")
             .mapInArrow(_reports(with_text), REPORT + ", kept binary" * with_text))
