@@ -165,9 +165,11 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     Texts are named by ``of`` (the document) and ``hash``; those without repeated windows are left out.
     """
     runs = stored(docs.mapInArrow(_runs, RUNS), "repeat-runs")
-    blocks = runs.groupBy("block").agg(F.count("*").alias("held")).where("held > 1").select("block")
+    # Written first, so that Spark can split a very common block in the join and frees the first shuffle before it.
+    blocks = stored(runs.groupBy("block").agg(F.count("*").alias("held")).where("held > 1").select("block"),
+                    "repeat-blocks")
     shared = stored(runs.join(blocks, "block"), "repeat-shared")
-    discard(runs)
+    discard(runs, blocks)
 
     equal_runs, rest, run_kinds = _next_digit(shared, ["block"], ["run"], ["doc_id", "text_hash", "start", "windows", "anchor"])
     spans = equal_runs.select("doc_id", "text_hash", "start", (F.col("start") + F.col("windows") - 1 + WINDOW).alias("stop"))
