@@ -101,8 +101,10 @@ def duration_tags(df: DataFrame) -> DataFrame:
     order = ["t", "uuid", *LABELS]
     rows = (df.select("train_id", event_millis("data_time").alias("t"), "uuid", *condition_labels())
             .where(F.col("t").isNotNull()))
-    pieces = rows.repartitionByRange("train_id", *order).withColumn("_piece", F.spark_partition_id())
     spark = df.sparkSession
+    # With an explicit count, adaptive execution merges no partitions, which it might do differently in each branch.
+    count = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pieces = rows.repartitionByRange(count, "train_id", *order).withColumn("_piece", F.spark_partition_id())
     if spark.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
         checkpoint_root(spark)
         pieces = pieces.checkpoint(eager=True)

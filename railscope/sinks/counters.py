@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railscope.sources.paths import path_exists
+
 EPOCH = "epoch"
 
 
@@ -41,20 +43,18 @@ class VersionedTable:
         batch.write.mode("append").parquet(f"{self.path}/{EPOCH}={int(epoch_id)}")
 
     def _latest_snapshot(self, spark: SparkSession) -> tuple[DataFrame | None, int]:
-        try:
-            snaps = spark.read.parquet(self.snapshot_path)
-        except Exception:
+        if not path_exists(spark, f"{self.snapshot_path}/upto=*"):
             return None, -1
+        snaps = spark.read.parquet(self.snapshot_path)
         upto = snaps.agg(F.max("upto")).first()[0]
         if upto is None:
             return None, -1
         return snaps.where(F.col("upto") == F.lit(upto)).drop("upto").withColumn(EPOCH, F.lit(int(upto))), int(upto)
 
     def _epochs(self, spark: SparkSession, after: int) -> DataFrame | None:
-        try:
-            df = spark.read.option("basePath", self.path).parquet(f"{self.path}/{EPOCH}=*")
-        except Exception:
+        if not path_exists(spark, f"{self.path}/{EPOCH}=*"):
             return None
+        df = spark.read.option("basePath", self.path).parquet(f"{self.path}/{EPOCH}=*")
         return df.where(F.col(EPOCH) > F.lit(after))
 
     def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Outputs that "replace earlier output" are versioned: each run writes a new
 folder ``<path>/version=<id>`` and then appends a commit row to
-``<path>/_versions``.  ``read_latest`` returns the newest committed version,
+``<path>/_versions``.  ``read_latest``, and every job that reads a stored table,
+return the newest committed version,
 so readers see the new output replace the old one while nothing is deleted
 (a failed run leaves an uncommitted folder that readers never see).  Old
 versions are for the owner of the storage to remove.
@@ -17,6 +18,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from railscope.sources.paths import path_exists
+
 VERSIONS = "_versions"
 
 
@@ -34,11 +37,11 @@ def write_version(df: DataFrame, path: str, save: Callable[[DataFrameWriter, str
 
 def latest_version(spark: SparkSession, path: str) -> str | None:
     """Folder of the newest committed version under ``path``, or None."""
-    try:
-        row = (spark.read.schema("version string, folder string").json(f"{path.rstrip('/')}/{VERSIONS}")
-               .orderBy(F.col("version").desc()).first())
-    except Exception:
+    commits = f"{path.rstrip('/')}/{VERSIONS}"
+    if not path_exists(spark, commits):
         return None
+    row = (spark.read.schema("version string, folder string").option("mode", "FAILFAST").json(commits)
+           .orderBy(F.col("version").desc()).first())
     return row["folder"] if row else None
 
 

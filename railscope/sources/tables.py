@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from railscope.sinks.files import latest_version
+
 
 def table_path(root: str, name: str) -> str:
     """Where table ``name`` is stored under ``root``."""
@@ -11,8 +13,12 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one stored table; column pruning and filters reach the Parquet scan."""
-    return spark.read.parquet(table_path(root, name))
+    """Read one stored table; column pruning and filters reach the Parquet scan.
+
+    A table that ingestion has written more than once is read in its newest committed version.
+    """
+    path = table_path(root, name)
+    return spark.read.parquet(latest_version(spark, path) or path)
 
 
 def read_telemetry(spark: SparkSession, root: str) -> DataFrame:

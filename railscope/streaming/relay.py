@@ -16,11 +16,12 @@ from pyspark.sql.streaming import StreamingQuery
 from railscope.operators.wire import message_records
 from railscope.schema import WIRE_SCHEMA
 from railscope.sinks.topics import publish_stream
+from railscope.streaming.sources import MAX_FILE_AGE
 
 
 def wire_stream(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
     """Captured wire messages (``topic, topic_partition, msg_offset, received_at, value``) arriving as Parquet files."""
-    r = spark.readStream.schema(WIRE_SCHEMA)
+    r = spark.readStream.schema(WIRE_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if glob:
         r = r.option("pathGlobFilter", glob)
     return r.parquet(folder)

@@ -11,6 +11,10 @@ from railscope.schema import LINES_SCHEMA
 # the first start over a full folder) is worked off in bounded batches.
 DEFAULT_MAX_FILES_PER_TRIGGER = 1000
 
+# Files count as new however much older they are than the newest one seen:
+# Spark's default skips those delivered more than a week late.
+MAX_FILE_AGE = "36500d"
+
 
 def read_stream(spark: SparkSession, format: str = "kafka", options: dict[str, str] | None = None) -> DataFrame:
     """Record lines from a message topic; only message values are used.
@@ -31,7 +35,7 @@ def stream_log_files(spark: SparkSession, folder: str, glob: str | None = None,
 
     Each micro-batch takes at most ``max_files_per_trigger`` new files (None: all of them).
     """
-    r = spark.readStream.option("lineSep", "\n")
+    r = spark.readStream.option("lineSep", "\n").option("maxFileAge", MAX_FILE_AGE)
     if glob:
         r = r.option("pathGlobFilter", glob)
     if max_files_per_trigger:
@@ -41,12 +45,12 @@ def stream_log_files(spark: SparkSession, folder: str, glob: str | None = None,
 
 def stream_lines_table(spark: SparkSession, root: str, table: str = "log_lines",
                        max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER) -> DataFrame:
-    """A stored ``(path, line_no, line)`` table read as a stream of new Parquet files.
+    """A stored ``(path, line_no, line)`` table, one file or a folder of part files, read as a stream of new files.
 
     Each micro-batch takes at most ``max_files_per_trigger`` new files (None: all of them).
     """
-    r = (spark.readStream.schema(LINES_SCHEMA).option("pathGlobFilter", f"{table}.parquet")
-         .option("recursiveFileLookup", "false"))
+    r = spark.readStream.schema(LINES_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return r.parquet(root)
+    # As a pattern, the path may name a single file too; a stream takes a plain path for a folder.
+    return r.parquet(f"{root.rstrip('/')}/{table}.parque[t]")
