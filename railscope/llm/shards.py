@@ -123,7 +123,9 @@ def shard_manifest(docs: DataFrame, shards: int = 8) -> DataFrame:
 
 
 def with_shards(docs: DataFrame, shards: int = 8) -> DataFrame:
-    """The documents with all their columns and the ``shard`` that each goes to."""
-    keyed = docs.withColumn("text_group", text_group(F.col("text")))
-    groups = keyed.groupBy("text_group").agg(F.sum(text_bytes(F.col("text"))).alias("group_bytes"))
-    return keyed.join(group_shards(stored(groups, "shard-groups"), shards), "text_group").select(*docs.columns, "shard")
+    """The documents with all their columns and the ``shard`` that each goes to, in place of any column of that name."""
+    group = text_group(docs["text"])
+    groups = docs.groupBy(group.alias("text_group")).agg(F.sum(text_bytes(docs["text"])).alias("group_bytes"))
+    placed = group_shards(stored(groups, "shard-groups"), shards).select(F.struct("text_group", "shard").alias("shard_of"))
+    return docs.join(placed, group == F.col("shard_of.text_group")).select(
+        *[docs[column] for column in docs.columns if column.lower() != "shard"], F.col("shard_of.shard").alias("shard"))
