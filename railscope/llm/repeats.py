@@ -159,10 +159,17 @@ def _next_digit(rows: DataFrame, group: list[str], digit: list[str], place: list
     return equal, kinds.join(mixed, group).select(*key, "place.*"), kinds
 
 
+def _by_text(spans: DataFrame) -> DataFrame:
+    """One written row of distinct spans for each text, so the rows that they came from can go."""
+    return stored(spans.groupBy(F.col("doc_id").alias("of"), F.col("text_hash").alias("hash"))
+                  .agg(F.collect_set(F.struct("start", "stop")).alias("spans")), "repeat-spans")
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """The byte ranges (``start`` to ``stop``) that repeated windows cover in each text, as a written table.
+    """The byte ranges (``start`` to ``stop``) that repeated windows cover in each text.
 
-    Texts are named by ``of`` (the document) and ``hash``; those without repeated windows are left out.
+    Texts are named by ``of`` (the document) and ``hash``; those without repeated windows are left out. Every pass
+    writes what it found before the next one begins, so the disk never holds the shuffles of two passes.
     """
     runs = stored(docs.mapInArrow(_runs, RUNS), "repeat-runs")
     # Written first, so that Spark can split a very common block in the join and frees the first shuffle before it.
@@ -171,31 +178,35 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     shared = stored(runs.join(blocks, "block"), "repeat-shared")
     discard(runs, blocks)
 
-    equal_runs, rest, run_kinds = _next_digit(shared, ["block"], ["run"], ["doc_id", "text_hash", "start", "windows", "anchor"])
-    spans = equal_runs.select("doc_id", "text_hash", "start", (F.col("start") + F.col("windows") - 1 + WINDOW).alias("stop"))
+    equal, rest, kinds = _next_digit(shared, ["block"], ["run"], ["doc_id", "text_hash", "start", "windows", "anchor"])
+    by_run = _by_text(equal.select("doc_id", "text_hash", "start",
+                                   (F.col("start") + F.col("windows") - 1 + WINDOW).alias("stop")))
+    discard(shared)
 
     # One run of each kind stands for its copies from here on.
     asked = rest.groupBy(F.col("doc_id").alias("of"), F.col("text_hash").alias("hash")).agg(
         F.collect_list(F.struct("block", "start", "windows", "anchor")).alias("asked"))
     pieces = stored(docs.join(asked, _same("doc_id", "of") & _same("text_hash", "hash"))
                     .select("doc_id", "text_hash", "text", "asked").mapInArrow(_pieces, PIECES), "repeat-pieces")
-    equal_pieces, rest, piece_kinds = _next_digit(pieces, ["block", "core"], ["least", "most", "before", "after"],
+    discard(kinds)
+    equal, rest, kinds = _next_digit(pieces, ["block", "core"], ["least", "most", "before", "after"],
                                      ["doc_id", "text_hash", "at"])
-    spans = spans.union(equal_pieces.select("doc_id", "text_hash", (F.col("at") - F.col("most")).alias("start"),
-                                            (F.col("at") - F.col("least") + WINDOW).alias("stop")))
+    by_piece = _by_text(equal.select("doc_id", "text_hash", (F.col("at") - F.col("most")).alias("start"),
+                                     (F.col("at") - F.col("least") + WINDOW).alias("stop")))
+    discard(pieces)
 
+    # Windows with the same core agree if they start equally far ahead of it and have the same bytes around it.
     windows = rest.withColumn("ahead", F.explode(F.sequence("least", "most"))).select(
-        "block", "core", "ahead", "doc_id", "text_hash", (F.col("at") - F.col("ahead")).alias("start"),
-        F.expr("substring(before, most - ahead + 1, ahead)").alias("before"),
-        F.expr(f"substring(after, 1, {PIECE - 1} - ahead)").alias("after"))
-    key = ["block", "core", "ahead", "before", "after"]
+        "core", F.xxhash64("ahead", F.expr("substring(before, most - ahead + 1, ahead)"),
+                           F.expr(f"substring(after, 1, {PIECE - 1} - ahead)")).alias("edges"),
+        "doc_id", "text_hash", (F.col("at") - F.col("ahead")).alias("start"))
+    key = ["core", "edges"]
     equal = windows.groupBy(*key).agg(F.count("*").alias("held")).where("held > 1").select(*key)
-    spans = spans.union(windows.join(equal, key, "left_semi")
-                        .select("doc_id", "text_hash", "start", (F.col("start") + WINDOW).alias("stop")))
-    listed = stored(spans.groupBy(F.col("doc_id").alias("of"), F.col("text_hash").alias("hash"))
-                    .agg(F.collect_set(F.struct("start", "stop")).alias("spans")), "repeat-spans")
-    discard(shared, run_kinds, pieces, piece_kinds)
-    return listed
+    by_window = _by_text(windows.join(equal, key, "left_semi")
+                         .select("doc_id", "text_hash", "start", (F.col("start") + WINDOW).alias("stop")))
+    discard(kinds)
+    return (by_run.union(by_piece).union(by_window).groupBy("of", "hash")
+            .agg(F.flatten(F.collect_list("spans")).alias("spans")))
 
 
 def repeat_report(docs: DataFrame, with_text: bool = False) -> DataFrame:
