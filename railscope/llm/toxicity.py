@@ -1,11 +1,11 @@
 """Toxicity grades by cumulative-link ordinal regression on sparse word features.
 
-A text's features are which of a few hundred telling words it holds, by hash. One weight vector serves all grades; the
-grades differ only in their thresholds, so P(grade >= k) = logistic(weights . features - threshold_k). The result is
-the expected grade, between 0 (harmless) and ``GRADES``.
+A text's features are which of at most ``FEATURES`` telling words and stems it holds, by hash. A stem counts where a text
+has several of its forms, which catches insults that are inflected or put together anew each time. One weight vector
+serves all grades; the grades differ only in their thresholds, so P(grade >= k) = logistic(weights . features -
+threshold_k). The result is the expected grade, between 0 (harmless) and ``GRADES``.
 
-Labels say only whether a text is toxic. Toxic training texts are graded by how many different words that mark toxic
-texts they hold: at most one is grade 1, two or three are grade 2, more are grade 3.
+Labels say only whether a text is toxic. Toxic training texts are graded by how many of these features they hold: at most one is grade 1, two or three are grade 2, more are grade 3.
 
 Null and empty texts hold no words and get the grade of such texts, which is near 0. Without toxic examples, nothing
 is rejected.
@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railscope.llm.hashing import slices, word_hashes
+from railscope.llm.hashing import slices, substring_hashes, word_spans
 from railscope.llm.samples import labelled_sample
 from railscope.session import ship_package
 
@@ -30,11 +30,19 @@ TRAINING_DOCUMENTS = 5000
 GRADES = 3
 FEATURES = 512
 
+#: Words that begin with the same bytes count as forms of one stem.
+STEM_BYTES = 6
+
+#: A stem is frequent in a text with two forms or more, and one among so many distinct words.
+WORDS_PER_FORM = 150
+
 #: Words that fewer training texts hold tell too little.
 MIN_TEXTS = 3
 
-#: How many standard errors above the average a word's share of toxic texts must lie.
+#: How many standard errors above the average a word's share of toxic texts must lie, at least and as a share of the
+#: most telling word's. Words that barely pass are mostly chance, and each would cost some harmless texts.
 MIN_EVIDENCE = 4.0
+EVIDENCE_SHARE = 0.4
 
 #: Texts whose probability of any toxic grade reaches this are rejected.
 REJECTED_FROM = 0.5
@@ -52,14 +60,29 @@ class Grading:
     thresholds: np.ndarray
 
 
-def text_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Text index and hash of every distinct word of every text, sorted by text."""
-    words, bounds = word_hashes(texts, LETTERS)
+def _distinct(text: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order by text and hash, and where each distinct pair begins in that order."""
+    order = np.lexsort((hashes, text))
+    text, hashes = text[order], hashes[order]
+    return order, np.flatnonzero(np.r_[True, (np.diff(text) != 0) | (hashes[1:] != hashes[:-1])][: len(hashes)])
+
+
+def text_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Text index and hash of every distinct word and every frequent stem of every text, sorted by text."""
+    prefix, starts, ends, bounds = word_spans(texts, LETTERS)
     text = np.repeat(np.arange(len(texts)), np.diff(bounds))
-    order = np.lexsort((words, text))
-    text, words = text[order], words[order]
-    first = np.r_[True, (np.diff(text) != 0) | (words[1:] != words[:-1])][: len(words)]
-    return text[first], words[first]
+    words = substring_hashes(prefix, starts, ends)
+    order, first = _distinct(text, words)
+    kept = order[first]
+    text, words = text[kept], words[kept]
+    stems = ~substring_hashes(prefix, starts[kept], np.minimum(ends[kept], starts[kept] + STEM_BYTES))
+    order, first = _distinct(text, stems)
+    forms = np.diff(np.r_[first, len(order)])
+    stem_at = order[first]
+    frequent = stem_at[(forms > 1) & (forms * WORDS_PER_FORM >= np.bincount(text, minlength=len(texts))[text[stem_at]])]
+    text, features = np.r_[text, text[frequent]], np.r_[words, stems[frequent]]
+    order = np.argsort(text, kind="stable")
+    return text[order], features[order]
 
 
 def _design(text: np.ndarray, words: np.ndarray, count: int, telling: np.ndarray) -> np.ndarray:
@@ -83,7 +106,7 @@ def fit_grading(text: np.ndarray, words: np.ndarray, toxic: np.ndarray) -> Gradi
     bad = np.bincount(at, weights=toxic[text], minlength=len(vocabulary))
     usual = np.clip(toxic.mean() if len(toxic) else 0, 1e-6, 1 - 1e-6)
     evidence = (bad - held * usual) / np.sqrt(np.maximum(held, 1) * usual * (1 - usual))
-    chosen = np.flatnonzero((held >= MIN_TEXTS) & (evidence >= MIN_EVIDENCE) & (2 * bad >= held))
+    chosen = np.flatnonzero((held >= MIN_TEXTS) & (evidence >= max(MIN_EVIDENCE, EVIDENCE_SHARE * evidence.max(initial=0))) & (2 * bad >= held))
     telling = np.sort(vocabulary[chosen[np.argsort(-evidence[chosen], kind="stable")[:FEATURES]]])
     inputs = _design(text, words, len(toxic), telling)
     marks = inputs.sum(axis=1)
@@ -104,7 +127,7 @@ def fit_grading(text: np.ndarray, words: np.ndarray, toxic: np.ndarray) -> Gradi
         toward[rows, grades + 1] -= slopes[rows, grades + 1] / chance
         by_threshold = -toward[:, 1:-1].sum(axis=0)
         tail = np.cumsum(by_threshold[::-1])[::-1]
-        slope = np.r_[inputs.T @ toward.sum(axis=1) - 0.2 * weights, tail[0], tail[1:] * np.exp(gaps[1:]) - 0.1 * gaps[1:]]
+        slope = np.r_[inputs.T @ toward.sum(axis=1) - 0.05 * weights, tail[0], tail[1:] * np.exp(gaps[1:]) - 0.1 * gaps[1:]]
         slope /= max(1, len(toxic))
         state[0] = 0.9 * state[0] + 0.1 * slope
         state[1] = 0.99 * state[1] + 0.01 * slope**2
@@ -115,7 +138,7 @@ def fit_grading(text: np.ndarray, words: np.ndarray, toxic: np.ndarray) -> Gradi
 
 def grade_chances(grading: Grading, texts: list[bytes]) -> np.ndarray:
     """P(grade >= k) of each text for k = 1 to ``GRADES``."""
-    text, words = text_words(texts)
+    text, words = text_features(texts)
     total = np.zeros(len(texts))
     if len(grading.words):
         at = np.minimum(np.searchsorted(grading.words, words), len(grading.words) - 1)
@@ -136,7 +159,7 @@ def toxicity_grades(docs: DataFrame, labels: DataFrame, text: str = "text") -> C
     def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, texts in slices(batch["text"]):
-                owner, words = text_words(texts)
+                owner, words = text_features(texts)
                 split = np.split(words.view(np.int64), np.searchsorted(owner, np.arange(1, len(texts))))
                 yield pa.RecordBatch.from_arrays([pa.array(split, pa.list_(pa.int64())), batch["label"][first:last]],
                                                  ["words", "label"])

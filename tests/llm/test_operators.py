@@ -116,6 +116,22 @@ def test_quality_and_toxicity_learn_from_other_documents(spark):
     assert graded[900] == graded[901] == (False,)
 
 
+def test_toxicity_knows_single_insults_and_new_forms_of_a_stem():
+    # Made-up text: "glorp" is an insult, and so is every word that begins with "snarfo".
+    pick = random.Random(7)
+    words = ["".join(pick.choices("abcdefgh", k=5)) for _ in range(300)]
+
+    def text(kind):
+        forms = ["snarfo" + "".join(pick.choices("ijklmn", k=6)) for _ in range(2)]
+        return " ".join([*pick.choices(words, k=40), *(["glorp"] if kind == 1 else forms if kind == 2 else forms[:1] * (kind == 3))]).encode()
+
+    kinds = [0, 1, 2, 0, 3, 0] * 60
+    held, features = toxicity.text_features([text(kind) for kind in kinds])
+    grading = toxicity.fit_grading(held, features, np.array([float(kind in (1, 2)) for kind in kinds]))
+    chances = toxicity.grade_chances(grading, [text(kind) for kind in (0, 1, 2, 3)] + [b""])[:, 0]
+    assert list(chances >= toxicity.REJECTED_FROM) == [False, True, True, False, False]
+
+
 def test_page_languages(spark):
     known = [(i, ("the house of and " if i % 2 else "der hund und das ") * 9, "en" if i % 2 else "de") for i in range(20)]
     pages = [(1, "http://a.example.de/x", '<html lang="de"><p>der hund und das</p>'), (2, "http://b.example.com", "<p>the house of and</p>"),
