@@ -5,7 +5,8 @@ has several of its forms, which catches insults that are inflected or put togeth
 serves all grades; the grades differ only in their thresholds, so P(grade >= k) = logistic(weights . features -
 threshold_k). The result is the expected grade, between 0 (harmless) and ``GRADES``.
 
-Labels say only whether a text is toxic. Toxic training texts are graded by how many of these features they hold: at most one is grade 1, two or three are grade 2, more are grade 3.
+Labels say only whether a text is toxic. Toxic training texts are graded by how many of these features they hold: at
+most one is grade 1, two or three are grade 2, more are grade 3.
 
 Null and empty texts hold no words and get the grade of such texts, which is near 0. Without toxic examples, nothing
 is rejected.
