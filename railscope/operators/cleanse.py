@@ -67,6 +67,13 @@ def keep_predicate(as_of_ms: int | None = None, max_age_ms: int | None = None) -
     return keep_300t(as_of_ms, max_age_ms) | keep_300s() | keep_300h() | keep_200h() | keep_other()
 
 
+def reject_reason() -> Column:
+    """Why ingestion drops a record that ``keep_predicate`` refuses: ``time``, ``type`` or ``noise``."""
+    unreal_time = _type().startswith("300T") & ~is_real_time("data_time")
+    known = _type().startswith("300T") | _type().startswith("300S") | _type().isin("300H", "200H")
+    return F.when(unreal_time, "time").when(_type().contains("H") & ~known, "type").otherwise("noise")
+
+
 def floor_failure_time() -> Column:
     """300T system-failure records get their time floored to the minute (seconds ``00``)."""
     failed = _type().startswith("300T") & _err().contains(SYSTEM_FAILURE) & is_real_time("data_time")

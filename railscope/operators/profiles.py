@@ -125,6 +125,20 @@ def duration_tags(df: DataFrame) -> DataFrame:
     return tags.groupBy("train_id", "tag").agg(F.sum("gap").cast("bigint").alias("duration_ms"))
 
 
+def fault_rates(df: DataFrame) -> DataFrame:
+    """Per condition label: records, ATP faults, running time of all trains and faults per hour of it.
+
+    Records without a train or a real time are left out.
+    """
+    rows = df.where((F.col("train_id") != F.lit("")) & event_millis("data_time").isNotNull())
+    counts = (rows.select((F.col("atp_error") != F.lit("")).alias("fault"), *condition_labels())
+              .select("fault", F.explode(F.array(*LABELS)).alias("tag"))
+              .groupBy("tag").agg(F.count(F.lit(1)).alias("records"), F.count_if("fault").alias("faults")))
+    spent = duration_tags(rows).groupBy("tag").agg(F.sum("duration_ms").alias("duration_ms"))
+    return (counts.join(spent, "tag", "left").withColumn("duration_ms", F.coalesce("duration_ms", F.lit(0).cast("bigint")))
+            .withColumn("faults_per_hour", F.when(F.col("duration_ms") > 0, F.col("faults") / (F.col("duration_ms") / 3_600_000))))
+
+
 def train_profiles(counts: DataFrame, durations: DataFrame) -> DataFrame:
     """One long profile: ``(train_id, kind, tag, value)`` with kind ``count`` or ``duration_ms``."""
     return (counts.select("train_id", F.lit("count").alias("kind"), "tag", F.col("records").alias("value"))

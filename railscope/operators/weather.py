@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from railscope.functions.weather import parse_response, weather_class
 from railscope.operators.lookup import DEFAULT_BROADCAST_ROWS, sized_broadcast
+from railscope.session import checkpoint_root
 
 
 def classify_weather(responses: DataFrame, body_col: str = "body", keep: tuple[str, ...] = ("obs_id",)) -> DataFrame:
@@ -29,12 +30,14 @@ def enrich_weather(telemetry: DataFrame, responses: DataFrame,
 
     A row whose next-signal longitude and latitude equal a location's text
     exactly takes that answer's values; other rows keep theirs.  The location
-    table is one row per place, broadcast only when its counted size allows.
+    table is one row per place, computed once and broadcast only when its
+    counted size allows.
     """
     places = classify_weather(latest_per_location(responses), keep=("longitude", "latitude")).select(
         F.col("longitude").alias("_w_lon"), F.col("latitude").alias("_w_lat"),
         F.col("weather").alias("_w_weather"), F.col("humidity").alias("_w_humidity"))
-    places = sized_broadcast(places, max_broadcast_rows)
+    checkpoint_root(telemetry.sparkSession)
+    places = sized_broadcast(places.checkpoint(eager=True), max_broadcast_rows)
     joined = telemetry.join(places, (F.col("next_signal_longitude") == F.col("_w_lon"))
                             & (F.col("next_signal_latitude") == F.col("_w_lat")), "left")
     hit = F.col("_w_lon").isNotNull()

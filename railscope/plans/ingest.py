@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railscope.functions.faults import ATP
-from railscope.operators.cleanse import cleanse
+from railscope.operators.cleanse import cleanse, keep_predicate, reject_reason
 from railscope.operators.dictionary import SEPARATORS, read_dictionaries as _read_dictionaries, read_maintenance
 from railscope.functions.bands import weather_label
 from railscope.operators.fault_report import fault_report
 from railscope.operators.records import csv_terminated_line, filter_keyword, parse_records
 from railscope.operators.weather import classify_weather as _classify, enrich_weather as _enrich
+from railscope.schema import FIELD_COUNT, TELEMETRY_FIELDS
 from railscope.session import work_dir
 from railscope.sinks.files import write_telemetry
 from railscope.sources.tables import read_table, read_telemetry
@@ -53,6 +54,29 @@ def ingest_log_files(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(ingest_lines(read_table(spark, root, "log_lines"), work_dir(spark, "cleansed_telemetry")))
 
 
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """The lines that ingestion drops as ``(path, line_no, reason, line)``.
+
+    ``reason`` is ``short`` for lines with too few fields, else ``time``, ``type`` or ``noise``.
+    """
+    fields = F.split("line", r"\|", -1)
+    tested = ("atp_type", "data_time", "level", "atp_error")
+    # Out of a generator, as in parse_records, so that each line is split once.
+    record = F.transform(F.array(fields), lambda f: F.struct(
+        F.coalesce(F.size(f) < FIELD_COUNT, F.lit(True)).alias("short"),
+        *[F.get(f, TELEMETRY_FIELDS.index(name)).alias(name) for name in tested]))
+    rows = lines.select("path", "line_no", "line", F.inline(record))
+    return (rows.where(F.col("short") | ~keep_predicate())
+            .select("path", "line_no", F.when(F.col("short"), "short").otherwise(reject_reason()).alias("reason"), "line"))
+
+
+def quarantine_log_lines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the landed lines that ingestion drops, with the reason, apart from the cleansed table."""
+    rejected = rejected_lines(read_table(spark, root, "log_lines"))
+    return spark.read.schema(rejected.schema).parquet(
+        write_telemetry(rejected, out or work_dir(spark, "quarantined_lines")))
+
+
 def cleansed_atp_by_bureau(spark: SparkSession, root: str) -> DataFrame:
     """ATP faults by bureau over freshly landed logs: ingest (written first), then report."""
     return fault_report(ingest_log_files(spark, root), ATP, {"bureau": "bureau"})

@@ -43,3 +43,8 @@ def train_profiles(spark: SparkSession, root: str) -> DataFrame:
 def train_profile_map(spark: SparkSession, root: str) -> DataFrame:
     """Each train's profile as one row with a map from tag to count or duration."""
     return P.profile_map(train_profiles(spark, root))
+
+
+def fault_rates_by_condition(spark: SparkSession, root: str) -> DataFrame:
+    """ATP faults per hour of running under each humidity, temperature, weather and speed label."""
+    return P.fault_rates(read_telemetry(spark, root))

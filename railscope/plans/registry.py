@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from railscope.plans import connectors, ingest, live, profiles, reports, sql_reports, wire
+from railscope.plans import cleansed, connectors, ingest, live, profiles, reports, sql_reports, wire
 
 _REPORTS = (
     "atp_by_bureau", "atp_by_type", "atp_by_train", "atp_by_speed", "atp_by_temperature",
@@ -29,13 +29,14 @@ JOBS = {
     **{name: getattr(ingest, name) for name in (
         "parse_log_records", "cleanse_telemetry", "ingest_log_files", "cleansed_atp_by_bureau",
         "filter_keyword_lines", "format_alarm_csv", "read_dictionaries", "read_maintenance_ledger",
-        "classify_weather", "enrich_weather", "enriched_atp_by_weather")},
+        "classify_weather", "enrich_weather", "enriched_atp_by_weather", "quarantine_log_lines")},
     **{name: getattr(profiles, name) for name in (
         "train_fault_context_tags", "train_attribute_tags", "train_count_tags", "train_duration_tags",
-        "train_profiles", "train_profile_map")},
+        "train_profiles", "train_profile_map", "fault_rates_by_condition")},
     **{name: getattr(wire, name) for name in (
         "decode_wire_envelopes", "ingest_wire_messages", "export_wire_messages", "nest_telemetry_records",
         "wire_telemetry")},
     **{name: getattr(live, name) for name in dir(live) if name.startswith("live_") or name == "stream_log_landing"},
+    "cleansed_reports": cleansed.cleansed_reports,
     "atp_by_bureau_json": connectors.atp_by_bureau_json,
 }
