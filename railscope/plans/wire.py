@@ -47,12 +47,20 @@ def ingest_wire_messages(spark: SparkSession, root: str, target: str | None = No
 
 def export_wire_messages(spark: SparkSession, root: str, target: str | None = None,
                          format: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
-    """Encode every stored telemetry row as a binary data envelope and send it for replay."""
-    staged = work_dir(spark, "wire_export")
-    encode_envelopes(read_telemetry(spark, root)).write.parquet(staged)
-    values = spark.read.parquet(staged)
-    publish(values, "value", format, target or f"{staged}-published", options)
-    return values
+    """Encode every stored telemetry row as a binary data envelope and send it for replay.
+
+    Returns what the target folder holds. Messages for a broker are stored under the working folder first, so that the
+    returned table doesn't encode them again.
+    """
+    values = encode_envelopes(read_telemetry(spark, root))
+    folder = work_dir(spark, "wire_export")
+    if format == "kafka":
+        values.write.parquet(folder)
+        stored = spark.read.parquet(folder)
+        publish(stored, "value", format, options=options)
+        return stored
+    publish(values, "value", format, target or folder, options)
+    return spark.read.schema(values.schema).format(format).load(target or folder)
 
 
 def nest_telemetry_records(spark: SparkSession, root: str) -> DataFrame:
