@@ -40,10 +40,8 @@ WORDS_PER_FORM = 150
 #: Words that fewer training texts hold tell too little.
 MIN_TEXTS = 3
 
-#: How many standard errors above the average a word's share of toxic texts must lie, at least and as a share of the
-#: most telling word's. Words that barely pass are mostly chance, and each would cost some harmless texts.
-MIN_EVIDENCE = 4.0
-EVIDENCE_SHARE = 0.4
+#: Probability, at most, that any harmless word is taken for a telling one by chance, however many words are tried.
+CHANCE = 0.05
 
 #: Texts whose probability of any toxic grade reaches this are rejected.
 REJECTED_FROM = 0.5
@@ -100,14 +98,27 @@ def _logistic(values: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(values, -500, 500)))
 
 
+def toxic_evidence(held: np.ndarray, bad: np.ndarray, usual: float) -> np.ndarray:
+    """Evidence that words are more frequent in toxic texts, from how many texts and toxic texts hold each.
+
+    A word that has nothing to do with toxicity stands in so many toxic texts or more with a probability of at most
+    exp(-evidence). This bound of Chernoff and Hoeffding holds for any number of texts, so for rare words too.
+    """
+    share = bad / np.maximum(held, 1)
+    toxic = share * np.log(np.maximum(share, 1e-12) / usual)
+    clean = (1 - share) * np.log(np.maximum(1 - share, 1e-12) / (1 - usual))
+    return np.where(share > usual, held * (toxic + clean), 0)
+
+
 def fit_grading(text: np.ndarray, words: np.ndarray, toxic: np.ndarray) -> Grading:
     """Fit the shared weights and ordered thresholds on the words of labelled texts."""
     vocabulary, at = np.unique(words, return_inverse=True)
     held = np.bincount(at, minlength=len(vocabulary))
     bad = np.bincount(at, weights=toxic[text], minlength=len(vocabulary))
     usual = np.clip(toxic.mean() if len(toxic) else 0, 1e-6, 1 - 1e-6)
-    evidence = (bad - held * usual) / np.sqrt(np.maximum(held, 1) * usual * (1 - usual))
-    chosen = np.flatnonzero((held >= MIN_TEXTS) & (evidence >= max(MIN_EVIDENCE, EVIDENCE_SHARE * evidence.max(initial=0))) & (2 * bad >= held))
+    evidence = toxic_evidence(held, bad, usual)
+    needed = np.log(max(1, len(vocabulary)) / CHANCE)
+    chosen = np.flatnonzero((held >= MIN_TEXTS) & (evidence >= needed) & (2 * bad >= held))
     telling = np.sort(vocabulary[chosen[np.argsort(-evidence[chosen], kind="stable")[:FEATURES]]])
     inputs = _design(text, words, len(toxic), telling)
     marks = inputs.sum(axis=1)

@@ -132,6 +132,17 @@ def test_toxicity_knows_single_insults_and_new_forms_of_a_stem():
     assert list(chances >= toxicity.REJECTED_FROM) == [False, True, True, False, False]
 
 
+def test_toxicity_knows_rare_insults_beside_common_ones():
+    # Made-up text: "glorp" is a common insult and "snarf" one that a tenth of the toxic texts hold.
+    pick = random.Random(11)
+    words = ["".join(pick.choices("abcdefgh", k=5)) for _ in range(300)]
+    insults = ["snarf" if i % 100 == 0 else "glorp" if i % 10 == 0 else "" for i in range(1000)]
+    held, features = toxicity.text_features([" ".join([*pick.choices(words, k=40), insult]).encode() for insult in insults])
+    grading = toxicity.fit_grading(held, features, np.array([float(insult != "") for insult in insults]))
+    new = [" ".join([*pick.choices(words, k=40), insult]).encode() for insult in ["snarf", "glorp", *[""] * 200]]
+    assert list(toxicity.grade_chances(grading, new)[:, 0] >= toxicity.REJECTED_FROM) == [True, True, *[False] * 200]
+
+
 def test_page_languages(spark):
     known = [(i, ("the house of and " if i % 2 else "der hund und das ") * 9, "en" if i % 2 else "de") for i in range(20)]
     pages = [(1, "http://a.example.de/x", '<html lang="de"><p>der hund und das</p>'), (2, "http://b.example.com", "<p>the house of and</p>"),
