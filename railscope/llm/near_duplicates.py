@@ -10,7 +10,7 @@ round compares only sets that are not connected yet. No link between different g
 copies never lists all its pairs. Tiles with many sets are cut into blocks that separate tasks compare.
 
 Texts with fewer words than a shingle are one shingle. Texts without words, and null texts, are linked with nothing.
-Equal rows and repeated identifiers fall into one group.
+Every row gets a number of its own first, so identifiers may be missing or repeated: only texts decide what is linked.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ _rng = np.random.default_rng(20240312)
 _FLIPS = _rng.integers(1, 1 << 63, 2 * BANDS, dtype=np.uint64)
 _FACTORS = _rng.integers(1, 1 << 63, 2 * BANDS, dtype=np.uint64) | np.uint64(1)
 
-SETS = "doc_id bigint, n_shingles bigint, set_id binary, bitmap binary, bands array<bigint>"
+SETS = "row bigint, doc_id bigint, n_shingles bigint, set_id binary, bitmap binary, bands array<bigint>"
 SHINGLES = "set_id binary, shingles binary"
 PAIRS = "left bigint, right bigint"
 
@@ -92,11 +92,11 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             full = [i for i, shingles in enumerate(sets) if len(shingles)]
             bands = dict(zip(full, band_hashes([sets[i] for i in full]).tolist() if full else (), strict=True))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"][first:last], pa.array(map(len, sets), pa.int64()),
+                [batch["row"][first:last], batch["doc_id"][first:last], pa.array(map(len, sets), pa.int64()),
                  pa.array([set_id(s) if len(s) else None for s in sets], pa.binary()),
                  pa.array([bitmap(s) if len(s) else None for s in sets], pa.binary()),
                  pa.array([bands.get(i) for i in range(len(sets))], pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "set_id", "bitmap", "bands"])
+                ["row", "doc_id", "n_shingles", "set_id", "bitmap", "bands"])
 
 
 def _list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,16 +222,21 @@ def _grouped(sets: DataFrame, links: DataFrame) -> DataFrame:
                   "near-grouped")
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """``n_shingles`` and ``component_id`` of every document (``doc_id``, ``text``).
+def _numbered(docs: DataFrame, row: str) -> DataFrame:
+    """The documents with a number for each row, which stays the same as it is written with them."""
+    return stored(docs.withColumn(row, F.monotonically_increasing_id()), "near-documents")
 
-    ``component_id`` is the smallest identifier that links reach, the document's own included.
+
+def _row_groups(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of every ``row`` (with ``doc_id`` and ``text``).
+
+    ``component_id`` is the smallest identifier of the row's group and ``kept`` the row that stands for the group: one
+    with that identifier. Both are null for texts without words.
     """
     ship_package(docs.sparkSession)
-    described = stored(docs.select("doc_id", "text").mapInArrow(_describe, SETS), "near-sets")
-    node = F.coalesce(F.min("doc_id"), F.xxhash64("set_id"))
+    described = stored(docs.select("row", "doc_id", "text").mapInArrow(_describe, SETS), "near-sets")
     sets = stored(described.where("set_id is not null").groupBy("set_id").agg(
-        node.alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("bitmap").alias("bitmap"),
+        F.min("row").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("bitmap").alias("bitmap"),
         F.first("bands").alias("bands")).withColumn("component", F.col("node")), "near-distinct")
     tiles = stored(_tiles(sets), "near-tiles")
 
@@ -239,8 +244,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     promising = _candidates(tiles, sets, best=True)
     nodes = promising.select(F.col("left").alias("node")).union(promising.select("right")).distinct()
     wanted = sets.join(nodes, "node").select("set_id", "node")
-    listed = (docs.select("doc_id", "text").join(wanted.select(F.col("node").alias("doc_id")).distinct(), "doc_id")
-              .select("text").mapInArrow(_list_shingles, SHINGLES).groupBy("set_id").agg(F.first("shingles").alias("shingles")))
+    listed = (docs.select(F.col("row").alias("node"), "text").join(nodes, "node")
+              .select("text").mapInArrow(_list_shingles, SHINGLES))
     shingles = stored(listed.join(wanted, "set_id").select("node", "shingles"), "near-shingles")
     first_links = stored(_links(promising, shingles), "near-links")
     linked = _grouped(sets, first_links)
@@ -248,17 +253,32 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     grouped = _grouped(sets, first_links.union(rest))
 
     members = grouped.select("set_id", "component")
-    smallest = described.where("set_id is not null").join(members, "set_id").groupBy("component").agg(
-        F.min("doc_id").alias("component_id"))
-    names = stored(members.join(smallest, "component").select("set_id", "component_id"), "near-names")
-    return described.join(names, "set_id", "left").select(
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
+    smallest = described.where("set_id is not null").join(members, "set_id").groupBy("component").agg(first.alias("first"))
+    names = stored(members.join(smallest, "component").select(
+        "set_id", F.col("first.doc_id").alias("component_id"), F.col("first.row").alias("kept")), "near-names")
+    return described.join(names, "set_id", "left").select("row", "doc_id", "n_shingles", "component_id", "kept")
+
+
+def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+    """``n_shingles`` and ``component_id`` of every document (``doc_id``, ``text``).
+
+    ``component_id`` is the smallest identifier that links reach, the document's own included.
+    """
+    return _row_groups(_numbered(docs.select("doc_id", "text"), "row")).select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents with their own columns, one of each near-duplicate group: the one with the smallest identifier.
+    """The documents with their own columns, one row of each near-duplicate group: one with the smallest identifier.
 
-    Rows without an identifier always stay, and so do rows that repeat the identifier of the one that stays.
+    Rows without an identifier stay only where no row of their group has one, and then one of them does. Texts without
+    words are in no group and all stay.
     """
-    repeats = near_duplicate_groups(docs).where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(stored(repeats, "near-repeats"), "doc_id", "left_anti").select(*docs.columns)
+    row = "row"
+    while row in [column.lower() for column in docs.columns]:
+        row += "_"
+    numbered = _numbered(docs, row)
+    groups = _row_groups(numbered.select(F.col(row).alias("row"), "doc_id", "text"))
+    repeats = stored(groups.where("kept <> row").select(F.col("row").alias(row)), "near-repeats")
+    return numbered.join(repeats, row, "left_anti").select(*docs.columns)

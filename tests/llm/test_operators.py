@@ -49,6 +49,23 @@ def test_near_duplicates(docs, rows):
         == plain.near_duplicates([row[:2] for row in rows])
 
 
+def test_one_row_of_each_near_duplicate_group_stays_whatever_the_identifiers(spark):
+    # Made-up words: ``linking`` is similar to both ends, which aren't similar to each other.
+    words = [f"w{i}" for i in range(200)]
+    left, linking, right = (" ".join(words[i : i + 120]) for i in (0, 10, 20))
+    a, b, c = (" ".join(f"{name}{i}" for i in range(30)) for name in "abc")
+    held = [(3, a), (7, a), (7, b), (8, c), (8, c), (None, c), (None, "one"), (None, "one"), (20, left), (None, linking),
+            (21, right), (30, None), (30, None)]
+    docs = spark.createDataFrame([(*row, 1) for row in held], "doc_id long, text string, row int").repartition(3)
+    kept = near_duplicates.without_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted([tuple(row[:2]) for row in kept.collect()], key=str) == sorted(
+        [(3, a), (7, b), (8, c), (None, "one"), (20, left), (30, None), (30, None)], key=str)
+    groups = [tuple(row) for row in near_duplicates.near_duplicate_groups(docs).select("doc_id", "component_id").collect()]
+    assert sorted(groups, key=str) == sorted([(3, 3), (7, 3), (7, 7), (8, 8), (8, 8), (None, 8), (None, None), (None, None),
+                                              (20, 20), (None, 20), (21, 20), (30, 30), (30, 30)], key=str)
+
+
 def test_contamination_in_one_part_and_in_several(spark, docs, rows, monkeypatch):
     items = [(1, rows[10][1]), (2, "one"), (2, rows[12][1]), (3, None), (4, "!"), (None, rows[14][1])]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
