@@ -2,7 +2,7 @@
 
 Texts are normalised to their lower-case words, one space apart. Every run of 13 words of a benchmark item is a
 passage; a shorter item is one passage. One automaton over all passages scans each text once, and its matches are
-mapped back to the words of the text.
+mapped back to the original text: as spans of characters, merged where they overlap or touch.
 
 Null texts and texts without words hold no passage, and such items can't be found. Items that repeat a passage all
 count. A benchmark too large for one automaton is searched part by part with the same result.
@@ -31,7 +31,11 @@ PART_BYTES = 1 << 20
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 or 48 <= b <= 57 else 32
                    for b in range(256))
 
-FOUND = "struct<n_words: bigint, hits: binary, items: array<string>>"
+#: A stretch of text inside passages: characters ``start`` to ``end`` (exclusive) and words ``first_word`` to ``end_word``.
+SPAN = pa.struct([(name, pa.int64()) for name in ("start", "end", "first_word", "end_word")])
+SPANS = T.ArrayType(T.StructType([T.StructField(name, T.LongType()) for name in SPAN.names]))
+FOUND = T.StructType([T.StructField("n_words", T.LongType()), T.StructField("spans", SPANS),
+                      T.StructField("items", T.ArrayType(T.StringType()))])
 
 
 def normalised(text: bytes | None) -> bytes:
@@ -61,22 +65,32 @@ def automaton(items: list[tuple[str, str | None]]) -> ahocorasick.Automaton | No
     return found
 
 
-def search(text: bytes | None, found: ahocorasick.Automaton | None) -> tuple[int, np.ndarray, set[str]]:
-    """Number of words, the indices of words inside passages, and the items whose passages occur."""
+def original_spans(text: bytes, first: np.ndarray, end: np.ndarray) -> list[dict[str, int]]:
+    """Where the runs of words ``first`` to ``end`` (exclusive) stand in the original text."""
+    edges = np.flatnonzero(np.diff(np.r_[False, np.frombuffer(text.translate(WORD_BYTES), dtype=np.uint8) != 32, False]))
+    # Every byte but the continuing ones of UTF-8 begins a character.
+    characters = np.r_[0, np.cumsum((np.frombuffer(text, dtype=np.uint8) & 0xC0) != 0x80)]
+    columns = characters[edges[2 * first]], characters[edges[2 * end - 1]], first, end
+    return [dict(zip(SPAN.names, map(int, span), strict=True)) for span in zip(*columns, strict=True)]
+
+
+def search(text: bytes | None, found: ahocorasick.Automaton | None) -> tuple[int, list[dict[str, int]], set[str]]:
+    """Number of words, the spans inside passages, and the items whose passages occur."""
     words = normalised(text)
-    spaces, items, starts, ends = None, set(), [], []
+    items, starts, ends = set(), [], []
     for last, (length, owners) in found.iter(words.decode("latin-1")) if found and words else ():
         starts.append(last - length + 1)
         ends.append(last)
         items.update(owners)
     count = max(0, words.count(b" ") - 1)
     if not starts:
-        return count, np.zeros(0, dtype=np.int64), items
+        return count, [], items
     spaces = np.flatnonzero(np.frombuffer(words, dtype=np.uint8) == 32)
     change = np.zeros(len(spaces), dtype=np.int64)
     np.add.at(change, np.searchsorted(spaces, starts), 1)
     np.add.at(change, np.searchsorted(spaces, ends), -1)
-    return count, np.flatnonzero(np.cumsum(change) > 0), items
+    runs = np.flatnonzero(np.diff(np.r_[False, np.cumsum(change) > 0]))
+    return count, original_spans(text, runs[::2], runs[1::2]), items
 
 
 def _parts(benchmark: DataFrame) -> list[DataFrame]:
@@ -87,8 +101,10 @@ def _parts(benchmark: DataFrame) -> list[DataFrame]:
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, name: str = "passages") -> DataFrame:
-    """Add a column with each text's ``n_words``, ``n_hit``, ``items`` (sorted) and whether it is ``contaminated``.
+    """Add a column with each text's ``n_words``, ``n_hit``, ``items`` (sorted), ``spans`` and whether it is ``contaminated``.
 
+    ``spans`` are the stretches inside passages, in order and apart from each other. Their ``start`` and ``end`` count
+    characters of the original text, so ``substring(text, start + 1, end - start)`` is the passage as written.
     A text is contaminated if at least one word in twenty lies inside passages.
     """
     spark = docs.sparkSession
@@ -105,8 +121,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, name: str = "passages")
                 rows = [search(text, found) for text in texts.cast(pa.large_binary()).to_pylist()]
                 yield pa.StructArray.from_arrays(
                     [pa.array([row[0] for row in rows], pa.int64()),
-                     pa.array([row[1].astype("<i4").tobytes() for row in rows], pa.binary()),
-                     pa.array([sorted(row[2]) for row in rows], pa.list_(pa.string()))], ["n_words", "hits", "items"])
+                     pa.array([row[1] for row in rows], pa.list_(SPAN)),
+                     pa.array([sorted(row[2]) for row in rows], pa.list_(pa.string()))], ["n_words", "spans", "items"])
 
         docs = docs.withColumn(f"{name}_{number}", scan("text"))
         if len(parts) > 1:
@@ -114,19 +130,29 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, name: str = "passages")
     return _summed(docs, name, len(parts))
 
 
-@F.arrow_udf(T.LongType())
-def _distinct_words(hits: pa.Array) -> pa.Array:
-    """How many different words the parts' matches cover."""
-    return pa.array([len(np.unique(np.frombuffer(b"".join(row), dtype="<i4"))) for row in hits.to_pylist()], pa.int64())
+@F.arrow_udf(SPANS)
+def _merged(spans: pa.Array) -> pa.Array:
+    """The spans that the parts found, merged where they overlap or touch."""
+    out = []
+    for row in spans.to_pylist():
+        merged: list[dict[str, int]] = []
+        for span in sorted(row, key=lambda span: span["first_word"]):
+            if not merged or span["first_word"] > merged[-1]["end_word"]:
+                merged.append(span)
+            elif span["end_word"] > merged[-1]["end_word"]:
+                merged[-1] |= {"end": span["end"], "end_word": span["end_word"]}
+        out.append(merged)
+    return pa.array(out, pa.list_(SPAN))
 
 
 def _summed(docs: DataFrame, name: str, parts: int) -> DataFrame:
     found = [F.col(f"{name}_{part}") for part in range(parts)]
     words = found[0]["n_words"]
     items = F.sort_array(F.array_distinct(F.flatten(F.array(*[part["items"] for part in found]))))
-    hit = (F.octet_length(found[0]["hits"]) / 4).cast("long") if parts == 1 else \
-        _distinct_words(F.array(*[part["hits"] for part in found]))
-    summed = docs.withColumn(name, F.struct(words.alias("n_words"), hit.alias("n_hit"), items.alias("items")))
+    spans = found[0]["spans"] if parts == 1 else _merged(F.flatten(F.array(*[part["spans"] for part in found])))
+    summed = docs.withColumn(name, F.struct(words.alias("n_words"), items.alias("items"), spans.alias("spans")))
+    hit = F.aggregate(F.col(name)["spans"], F.lit(0).cast("long"), lambda sum_, span: sum_ + span["end_word"] - span["first_word"])
+    summed = summed.withColumn(name, F.col(name).withField("n_hit", hit))
     contaminated = (F.col(name)["n_hit"] > 0) & (20 * F.col(name)["n_hit"] >= F.col(name)["n_words"])
     return summed.withColumn(name, F.col(name).withField("contaminated", contaminated)) \
         .drop(*[f"{name}_{part}" for part in range(parts)])

@@ -76,6 +76,19 @@ def test_contamination_in_one_part_and_in_several(spark, docs, rows, monkeypatch
     assert by_id(contamination.contamination_report(docs, benchmark), *columns) == expected
 
 
+def test_contamination_tells_where_passages_stand(spark, monkeypatch):
+    # Made-up items, one inside the other's end, written with other cases, signs and characters of several bytes.
+    items = [(1, "é one two"), (2, "two three"), (3, "ten")]
+    text = "Ünder 日本:  é, ONE\nTwo -- three! four (Ten)"
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    docs = spark.createDataFrame([(1, text), (2, "none"), (3, None)], "doc_id long, text string")
+    for part_bytes in (contamination.PART_BYTES, 8):
+        monkeypatch.setattr(contamination, "PART_BYTES", part_bytes)
+        found = by_id(contamination.find_passages(docs, benchmark).select("doc_id", "passages.*"), "spans", "n_hit")
+        assert [text[span.start : span.end] for span in found[1][0]] == ["é, ONE\nTwo -- three", "Ten"]
+        assert found[1][1] == 5 and found[2] == found[3] == ([], 0)
+
+
 def test_base_rules(docs, rows):
     got = by_id(rules.rule_report(docs), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
     assert got == {row[0]: plain.base_rules(row[1]) for row in rows}
