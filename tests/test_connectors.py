@@ -8,11 +8,12 @@ from functools import partial
 from pathlib import Path
 
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from railscope.plans import connectors as C
 from railscope.sinks.counters import VersionedTable, counter_rows
 from railscope.sinks.jdbc import append_jdbc, varchar_types, write_report_jdbc
-from railscope.sinks.kv import counter_writer, hash_dictionary, publish_dictionary, read_hash
+from railscope.sinks.kv import counter_writer, hash_dictionary, publish_dictionary, read_hash, shard_names
 from railscope.sources.jdbc import MarkStore, read_increment, read_jdbc
 
 
@@ -91,6 +92,16 @@ def test_hash_publish_and_snapshot(spark, tmp_path):
     assert hash_dictionary(spark, factory, ["train_build"]).count() == 2
 
 
+def test_sharded_hash_is_read_by_one_task_per_shard(spark, tmp_path):
+    factory = partial(FileHash, str(tmp_path / "s.db"))
+    FileHash(str(tmp_path / "s.db")).close()
+    pairs = [(str(i), f"v{i}") for i in range(200)]
+    publish_dictionary(spark.createDataFrame(pairs, "key string, value string"), factory, "train_build", shards=6)
+    got = read_hash(spark, factory, shard_names("train_build", 6)).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r.key, r.value) for r in got) == sorted(pairs)
+    assert len({r.name for r in got}) == len({r.task for r in got}) == len({(r.name, r.task) for r in got}) == 6
+
+
 def test_counters_go_to_hash_fields_per_family(spark, tmp_path):
     factory = partial(FileHash, str(tmp_path / "c.db"))
     FileHash(str(tmp_path / "c.db")).close()
