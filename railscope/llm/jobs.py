@@ -1,4 +1,4 @@
-"""Corpus jobs over the stored tables ``documents``, ``labels``, ``benchmark`` and ``pages``."""
+"""Corpus jobs over the stored tables ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``."""
 
 from __future__ import annotations
 
@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railscope.llm import (contamination, language, mixing, near_duplicates, quality, repeats, rules, shards, tokens,
-                           toxicity)
+from railscope.llm import (contamination, language, mixing, near_duplicates, quality, repeats, resampling, rules, shards, tokens,
+                           toxicity, vector_codes, web_archives)
 from railscope.sources.tables import read_table
 
 
@@ -63,3 +63,18 @@ def grade_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def identify_page_languages(spark: SparkSession, root: str) -> DataFrame:
     """Language of each web page; the documents' languages teach what each looks like."""
     return language.identify_languages(read_table(spark, root, "pages"), read_table(spark, root, "documents"))
+
+
+def resample_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Draw the tenth of the documents whose words are most like the benchmark's."""
+    return resampling.resampling_report(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def compress_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Each embedding as sixteen bytes, and what that loses."""
+    return vector_codes.compression_report(read_table(spark, root, "embeddings"))
+
+
+def archive_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Archive all web pages, equal payloads once, and tell from the archives how each page is held."""
+    return web_archives.archive_report(read_table(spark, root, "pages"))
