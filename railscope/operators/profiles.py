@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from railscope.functions.bands import humidity_band, speed_band, temperature_band, weather_label
 from railscope.functions.parsing import event_millis, train_series
-from railscope.session import checkpoint_root
+from railscope.operators.pieces import HOUR_MS, time_piece
 
 OVERHAUL = "检修"  # maintenance action "overhaul"; any other non-empty action is a replacement
 LABELS = ("hum", "tem", "wea", "spe")
@@ -83,42 +83,26 @@ def count_tags(df: DataFrame, train_build: DataFrame, train_factory: DataFrame,
     return fault_context_tags(df).unionByName(attribute_tags(df, train_build, train_factory, maintenance))
 
 
-def duration_tags(df: DataFrame) -> DataFrame:
+def duration_tags(df: DataFrame, piece_ms: int = HOUR_MS) -> DataFrame:
     """Milliseconds each train spent under each condition label.
 
     Per train, rows with a real time are ordered by time, ``uuid`` and the
     labels; each row but the last adds the gap to the next row to each of its
-    four labels.  The rows are range-partitioned on that whole order, so a
-    train with a large share of the data spreads over many tasks; gaps inside
-    a (train, partition) piece come from ``lead``, and the gap across two
-    pieces from a small window over one summary row per piece.
-
-    Both branches must see the same pieces.  Spark runs the one range
-    shuffle once and hands it to both (exchange reuse, on by default); when
-    a session turns reuse off, the pieces are checkpointed instead, since a
-    second range shuffle would sample its own bounds.
+    four labels.  Rows are shuffled once, by train and hour, so a train with a
+    large share of the data spreads over many tasks.  Gaps inside a piece come
+    from ``lead``; the gap from a piece's last row to the next piece from a
+    small window over one row per piece.
     """
     order = ["t", "uuid", *LABELS]
     rows = (df.select("train_id", event_millis("data_time").alias("t"), "uuid", *condition_labels())
-            .where(F.col("t").isNotNull()))
-    spark = df.sparkSession
-    # With an explicit count, adaptive execution merges no partitions, which it might do differently in each branch.
-    count = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pieces = rows.repartitionByRange(count, "train_id", *order).withColumn("_piece", F.spark_partition_id())
-    if spark.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
-        checkpoint_root(spark)
-        pieces = pieces.checkpoint(eager=True)
-
-    inner_w = Window.partitionBy("train_id", "_piece").orderBy(*order)
-    inner = (pieces.withColumn("_next", F.lead("t").over(inner_w)).where(F.col("_next").isNotNull())
-             .select("train_id", (F.col("_next") - F.col("t")).alias("gap"), *LABELS))
-
-    ends = (pieces.groupBy("train_id", "_piece")
-            .agg(F.min("t").alias("_first"), F.max(F.struct(*order)).alias("_last")))
-    next_w = Window.partitionBy("train_id").orderBy("_piece")
-    across = (ends.withColumn("_next", F.lead("_first").over(next_w)).where(F.col("_next").isNotNull())
-              .select("train_id", (F.col("_next") - F.col("_last.t")).alias("gap"),
-                      *[F.col(f"_last.{c}").alias(c) for c in LABELS]))
+            .where(F.col("t").isNotNull()).withColumn("_piece", time_piece("t", piece_ms)))
+    piece = Window.partitionBy("train_id", "_piece")
+    ordered = rows.select("train_id", "_piece", "t", *LABELS, F.lead("t").over(piece.orderBy(*order)).alias("_next"),
+                          F.min("t").over(piece).alias("_first"))
+    inner = ordered.where(F.col("_next").isNotNull()).select("train_id", (F.col("_next") - F.col("t")).alias("gap"), *LABELS)
+    following = F.lead("_first").over(Window.partitionBy("train_id").orderBy("_piece"))
+    across = (ordered.where(F.col("_next").isNull()).select("train_id", (following - F.col("t")).alias("gap"), *LABELS)
+              .where(F.col("gap").isNotNull()))
 
     gaps = inner.unionByName(across)
     tags = gaps.select("train_id", "gap", F.explode(F.array(*[F.col(c) for c in LABELS])).alias("tag"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from railscope.plans import cleansed, connectors, ingest, live, profiles, reports, sql_reports, wire
+from railscope.plans import cleansed, connectors, ingest, live, profiles, reports, sequences, sql_reports, wire
 
 _REPORTS = (
     "atp_by_bureau", "atp_by_type", "atp_by_train", "atp_by_speed", "atp_by_temperature",
@@ -37,6 +37,8 @@ JOBS = {
         "decode_wire_envelopes", "ingest_wire_messages", "export_wire_messages", "nest_telemetry_records",
         "wire_telemetry")},
     **{name: getattr(live, name) for name in dir(live) if name.startswith("live_") or name == "stream_log_landing"},
+    "alarm_train_state": sequences.alarm_train_state,
+    "train_fault_episodes": sequences.train_fault_episodes,
     "cleansed_reports": cleansed.cleansed_reports,
     "atp_by_bureau_json": connectors.atp_by_bureau_json,
 }

@@ -6,7 +6,7 @@ import pytest
 
 from railscope.operators.cleanse import cleanse
 from railscope.operators.records import parse_records
-from railscope.plans import ingest, profiles, reports
+from railscope.plans import ingest, profiles, reports, sequences
 
 
 def plan(df) -> str:
@@ -63,19 +63,14 @@ def test_alarm_mark_reaches_the_scan(spark, sf01):
     assert "GreaterThan(em_id,5)" in text
 
 
-def test_duration_tags_range_partition_the_train_order(spark, sf01):
-    text = plan(profiles.train_duration_tags(spark, sf01))
-    assert "rangepartitioning(train_id" in text
-
-
-def test_duration_tags_run_one_range_shuffle_for_both_branches(spark, sf01):
-    df = profiles.train_duration_tags(spark, sf01)
+@pytest.mark.parametrize("job,key", [(profiles.train_duration_tags, "train_id"), (sequences.train_fault_episodes, "train_id"),
+                                     (sequences.alarm_train_state, "_key")])
+def test_ordered_jobs_shuffle_their_records_once(spark, sf01, job, key):
+    df = job(spark, sf01)
     df.collect()
-    final = plan(df).split("Initial Plan")[0]
-    lines = final.splitlines()
-    run = [l for l in lines if "Exchange rangepartitioning(train_id" in l and "ReusedExchange" not in l]
-    reused = [l for l in lines if "ReusedExchange" in l and "rangepartitioning(train_id" in l]
-    assert len(run) == 1 and len(reused) == 1
+    exchanges = [line for line in plan(df).split("Initial Plan")[0].splitlines()
+                 if re.search(rf"Exchange hashpartitioning\({key}#\d+, _piece#", line)]
+    assert len([line for line in exchanges if "ReusedExchange" not in line]) == 1 and len(exchanges) == 2
 
 
 def test_attribute_tags_scan_telemetry_once(spark, sf01):

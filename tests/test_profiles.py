@@ -59,8 +59,8 @@ def _brute_force_durations(df):
 
 
 @pytest.mark.parametrize("reuse", ["true", "false"])
-def test_duration_survives_many_partitions_for_one_train(spark, reuse):
-    # A single hot train spread across many range partitions must get the same totals as one
+def test_duration_survives_many_pieces_of_one_train(spark, reuse):
+    # A single hot train spread across many pieces must get the same totals as one
     # unsplit window, also when the session does not reuse exchanges.  Gaps are irregular so
     # that a gap lost at one piece boundary cannot hide behind one counted twice at another.
     n = 20000
