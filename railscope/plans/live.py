@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railscope.streaming import live
+from railscope.streaming import live, windows
 
 
 def live_atp_by_build_date(spark: SparkSession, root: str) -> DataFrame:
@@ -146,3 +146,8 @@ def live_rollups_watermarked(spark: SparkSession, root: str) -> DataFrame:
 def stream_log_landing(spark: SparkSession, root: str) -> DataFrame:
     """Land non-blank lines exactly once, resumable from a checkpoint; return the landed lines."""
     return live.stream_log_landing(spark, root)
+
+
+def live_bureau_windows(spark: SparkSession, root: str) -> DataFrame:
+    """ATP and balise fault totals per bureau for days, hours and minutes; periods that are over leave the state."""
+    return windows.live_bureau_windows(spark, root)

@@ -26,7 +26,7 @@ from railscope.operators.records import drop_blank_lines, parse_records
 from railscope.plans.catalogue import DIMENSIONS, Dimension, live_key
 from railscope.plans.reports import dictionary
 from railscope.session import checkpoint_root, work_dir
-from railscope.sinks.counters import COUNTER_KEYS, COUNTER_SCHEMA, VersionedTable, counter_rows
+from railscope.sinks.counters import COUNTER_KEYS, COUNTER_SCHEMA, VersionedTable, counter_rows, few_files
 from railscope.schema import LINES_SCHEMA
 from railscope.streaming.sources import stream_lines_table
 
@@ -107,10 +107,12 @@ BatchSink = Callable[[DataFrame, int], None]
 def _each_batch(store: VersionedTable, counters: VersionedTable | None,
                 to_counters: Callable[[DataFrame], DataFrame] | None, counter_sink: BatchSink | None = None):
     def run(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.persist()
+        held = batch.persist()
         try:
-            if batch.isEmpty():
+            count = batch.count()
+            if not count:
                 return
+            batch = few_files(batch, count)
             store.upsert(batch, epoch_id)
             if to_counters is not None and (counters is not None or counter_sink is not None):
                 rows = to_counters(batch)
@@ -119,7 +121,7 @@ def _each_batch(store: VersionedTable, counters: VersionedTable | None,
                 if counter_sink is not None:
                     counter_sink(rows, epoch_id)
         finally:
-            batch.unpersist()
+            held.unpersist()
     return run
 
 

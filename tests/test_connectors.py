@@ -148,6 +148,22 @@ def test_compaction_keeps_values_and_later_epochs(spark, tmp_path):
     assert sorted((r.k, r.v) for r in store.read(spark).collect()) == [("a", 2), ("b", 5), ("c", 1)]
 
 
+def test_reads_open_only_the_newest_snapshot_and_later_batches(spark, tmp_path):
+    store = VersionedTable(str(tmp_path / "t"), ["k"], block_batches=4)
+    expected = {}
+    for epoch in range(11):
+        rows = [("all", epoch), (f"k{epoch}", epoch)]
+        store.upsert(spark.createDataFrame(rows, "k string, v long").coalesce(1), epoch)
+        expected |= dict(rows)
+        if epoch == 8:  # made to look cut off, as by a lost driver, then replayed
+            next((tmp_path / "t" / "from=8" / "_whole").glob("part-*")).parent.rename(tmp_path / "t" / "from=8" / "_cut")
+            store.upsert(spark.createDataFrame(rows, "k string, v long").coalesce(1), epoch)
+        assert dict(store.read(spark).collect()) == expected
+    opened = {name.split("/")[-2] for name in store.read(spark).inputFiles()}
+    assert opened == {"epoch=7", "epoch=8", "epoch=9", "epoch=10"}
+    assert {path.name for path in (tmp_path / "t").glob("epoch=*")} == {"epoch=0", "epoch=1", "epoch=2", "epoch=3"}
+
+
 def test_live_counters_reach_a_hash_with_absolute_values(spark, sf01, tmp_path):
     from railscope.streaming.live import CATCH_UP_TRIGGER, LIVE_REPORTS, run_live_report
     from railscope.streaming.sources import stream_lines_table
