@@ -40,11 +40,15 @@ def _metrics(family: FaultFamily, option: bool = False) -> Column:
     return F.array(*[F.struct(F.lit(name).alias("metric"), F.col(column).alias("value")) for name, column in names])
 
 
-def all_reports(telemetry: DataFrame, dictionaries: Mapping[str, DataFrame]) -> DataFrame:
-    """All dimension reports as ``(family, dimension, key, metric, value)``.
+CODES = range(1, max(len(family.categories) for family, _, _ in REPORTS) + 1)
+COUNTS = ("data_all", "option_all", "all_error", *(f"c{i}" for i in CODES))
+
+
+def count_records(telemetry: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Counts of every report as ``(*by, family, dimension, key, *COUNTS)``, with reports by a looked-up value still by ID.
 
-    Each record fans out to one element per report, and one aggregation counts them all. Reports by a looked-up value are
-    counted by ID first; the dictionaries are joined to those counts, never to records.
+    Each record fans out to one element per report, and one aggregation counts them all. The counts add up: those of two
+    sets of records are the sums of each set's.
     """
     families = {family.name: family for family, _, _ in REPORTS}
     flags = [column for f in families.values() for column in (f.has_fault().alias(f"_fault_{f.name}"),
@@ -57,11 +61,13 @@ def all_reports(telemetry: DataFrame, dictionaries: Mapping[str, DataFrame]) ->
                 for family, label, dim in REPORTS]
     elements.append(_element(ATP, DRIVER_VIOLATIONS, F.col("driver_id"), F.col("_violation"),
                              F.when(F.col("_violation"), F.col("_category_atp")), F.col("_option")))
-    codes = range(1, max(len(family.categories) for family in families.values()) + 1)
-    counts = (staged.select(F.inline(F.array(*elements))).groupBy("family", "dimension", "key")
-              .agg(F.count(F.lit(1)).alias("data_all"), F.count_if("option").alias("option_all"),
-                   F.count_if("fault").alias("all_error"), *[F.count_if(F.col("category") == i).alias(f"c{i}") for i in codes]))
+    return (staged.select(*by, F.inline(F.array(*elements))).groupBy(*by, "family", "dimension", "key")
+            .agg(F.count(F.lit(1)).alias("data_all"), F.count_if("option").alias("option_all"),
+                 F.count_if("fault").alias("all_error"), *[F.count_if(F.col("category") == i).alias(f"c{i}") for i in CODES]))
 
+
+def name_counts(counts: DataFrame, dictionaries: Mapping[str, DataFrame], by: tuple[str, ...] = ()) -> DataFrame:
+    """Counts from ``count_records`` as reports ``(*by, family, dimension, key, metric, value)``, with the IDs looked up."""
     looked_up = [(family, label, dim) for family, label, dim in REPORTS if dim.dictionary]
     values = None
     for family, label, dim in looked_up:
@@ -72,13 +78,25 @@ def all_reports(telemetry: DataFrame, dictionaries: Mapping[str, DataFrame]) ->
     sought = F.when(by_series, train_series("key")).otherwise(F.col("key"))
     named = counts.join(values, (F.col("family") == F.col("_family")) & (F.col("dimension") == F.col("_dimension"))
                         & (sought == F.col("_id")), "left")
-    sums = ["data_all", "option_all", "all_error", *[f"c{i}" for i in codes]]
-    totals = (named.groupBy("family", "dimension", F.coalesce("_value", "key").alias("key"))
-              .agg(*[F.sum(name).alias(name) for name in sums]))
+    totals = (named.groupBy(*by, "family", "dimension", F.coalesce("_value", "key").alias("key"))
+              .agg(*[F.sum(name).alias(name) for name in COUNTS]))
     metrics = (F.when(F.col("dimension") == DRIVER_VIOLATIONS, _metrics(ATP, option=True))
                .when(F.col("family") == ATP.name, _metrics(ATP)).when(F.col("family") == BALISE.name, _metrics(BALISE))
                .otherwise(_metrics(SIGNAL)))
-    return totals.select("family", "dimension", "key", F.inline(metrics))
+    return totals.select(*by, "family", "dimension", "key", F.inline(metrics))
+
+
+def all_reports(telemetry: DataFrame, dictionaries: Mapping[str, DataFrame]) -> DataFrame:
+    """All dimension reports as ``(family, dimension, key, metric, value)``.
+
+    Reports by a looked-up value are counted by ID first; the dictionaries are joined to those counts, never to records.
+    """
+    return name_counts(count_records(telemetry), dictionaries)
+
+
+def report_dictionaries(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The dictionaries that the reports look values up in."""
+    return {name: dictionary(spark, root, name) for name in sorted({dim.dictionary for _, _, dim in REPORTS if dim.dictionary})}
 
 
 def cleansed_reports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -86,6 +104,5 @@ def cleansed_reports(spark: SparkSession, root: str, out: str | None = None) ->
 
     The reports become the newest version under ``out``, which replaces the one before for readers.
     """
-    names = {dim.dictionary for _, _, dim in REPORTS if dim.dictionary}
-    reports = all_reports(ingest_log_files(spark, root), {name: dictionary(spark, root, name) for name in sorted(names)})
+    reports = all_reports(ingest_log_files(spark, root), report_dictionaries(spark, root))
     return spark.read.schema(reports.schema).parquet(write_telemetry(reports, out or work_dir(spark, "cleansed_reports")))

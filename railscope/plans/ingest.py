@@ -19,7 +19,7 @@ from railscope.operators.records import csv_terminated_line, filter_keyword, par
 from railscope.operators.weather import classify_weather as _classify, enrich_weather as _enrich
 from railscope.schema import FIELD_COUNT, TELEMETRY_FIELDS
 from railscope.session import work_dir
-from railscope.sinks.files import write_telemetry
+from railscope.sinks.files import publish_view, write_telemetry
 from railscope.sources.tables import read_table, read_telemetry
 from railscope.sources.text import read_raw_lines
 
@@ -35,12 +35,16 @@ def cleanse_telemetry(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_lines(lines: DataFrame, out_path: str, as_of_ms: int | None = None,
-                 max_age_ms: int | None = None, partition_by: list[str] | None = None) -> str:
+                 max_age_ms: int | None = None, partition_by: list[str] | None = None, view: str | None = None) -> str:
     """Parse, cleanse and store landed lines as the new version of the table at ``out_path``.
 
-    Returns the folder written; ``sinks.files.read_latest`` reads the newest version.
+    Returns the folder written; ``sinks.files.read_latest`` reads the newest version, and so does the catalogue's
+    ``view`` if one is named.
     """
-    return write_telemetry(cleanse(parse_records(lines), as_of_ms, max_age_ms), out_path, partition_by)
+    folder = write_telemetry(cleanse(parse_records(lines), as_of_ms, max_age_ms), out_path, partition_by)
+    if view:
+        publish_view(lines.sparkSession, view, folder)
+    return folder
 
 
 def ingest_log_folder(spark: SparkSession, log_dir: str, out_path: str, glob: str | None = None,

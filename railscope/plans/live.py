@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railscope.streaming import live, windows
+from railscope.streaming import cleansing, live, windows
 
 
 def live_atp_by_build_date(spark: SparkSession, root: str) -> DataFrame:
@@ -151,3 +151,8 @@ def stream_log_landing(spark: SparkSession, root: str) -> DataFrame:
 def live_bureau_windows(spark: SparkSession, root: str) -> DataFrame:
     """ATP and balise fault totals per bureau for days, hours and minutes; periods that are over leave the state."""
     return windows.live_bureau_windows(spark, root)
+
+
+def continuous_cleansing(spark: SparkSession, root: str) -> DataFrame:
+    """The cleansed table as the stream of landed lines keeps it, each line once however often it is delivered."""
+    return cleansing.continuous_cleansing(spark, root)

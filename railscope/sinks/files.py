@@ -1,12 +1,15 @@
 """File outputs: the cleansed table, JSON-lines reports and plain text lines.
 
 Outputs that "replace earlier output" are versioned: each run writes a new
-folder ``<path>/version=<id>`` and then appends a commit row to
+folder ``<path>/_version-<id>`` and then appends a commit row to
 ``<path>/_versions``.  ``read_latest``, and every job that reads a stored table,
 return the newest committed version,
 so readers see the new output replace the old one while nothing is deleted
-(a failed run leaves an uncommitted folder that readers never see).  Old
-versions are for the owner of the storage to remove.
+(a failed run leaves an uncommitted folder that readers never see).  The
+folders are hidden from a plain read of ``<path>``, which therefore fails
+instead of counting every version.  SQL readers use a view that
+``publish_view`` moves to each new version.  Old versions are for the owner of
+the storage to remove.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ def write_version(df: DataFrame, path: str, save: Callable[[DataFrameWriter, str
     """Write ``df`` as a new version under ``path`` with ``save(writer, folder)``; returns the folder."""
     base = path.rstrip("/")
     version = f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
-    folder = f"{base}/version={version}"
+    folder = f"{base}/_version-{version}"
     save(df.write.mode("errorifexists"), folder)
     spark = df.sparkSession
     (spark.createDataFrame([(version, folder)], "version string, folder string")
@@ -35,6 +38,24 @@ def write_version(df: DataFrame, path: str, save: Callable[[DataFrameWriter, str
     return folder
 
 
+def publish_view(spark: SparkSession, name: str, folder: str, format: str = "parquet") -> None:
+    """Let the catalogue's view ``name`` show the rows of ``folder``, in place of those it showed before.
+
+    The change is one step in the catalogue, so a query sees either the old version or the new one.
+    """
+    quoted = ".".join(f"`{part}`" for part in name.split("."))
+    spark.sql(f"CREATE OR REPLACE VIEW {quoted} AS SELECT * FROM {format}.`{folder}`")
+
+
+def committed_folders(spark: SparkSession, path: str) -> list[str]:
+    """Folders of all committed versions under ``path``, oldest first, for outputs that add up instead of replacing."""
+    commits = f"{path.rstrip('/')}/{VERSIONS}"
+    if not path_exists(spark, commits):
+        return []
+    rows = spark.read.schema("version string, folder string").option("mode", "FAILFAST").json(commits)
+    return [row["folder"] for row in rows.orderBy("version").collect()]
+
+
 def latest_version(spark: SparkSession, path: str) -> str | None:
     """Folder of the newest committed version under ``path``, or None."""
     commits = f"{path.rstrip('/')}/{VERSIONS}"

@@ -126,7 +126,7 @@ def test_json_report_has_one_folder_per_bureau(spark, sf01, tmp_path):
     from railscope.sinks.files import latest_version
 
     newest = latest_version(spark, out)
-    versions = [p for p in Path(out).iterdir() if p.name.startswith("version=")]
+    versions = [p for p in Path(out).iterdir() if p.name.startswith("_version-")]
     assert len(versions) == 2 and newest is not None and newest.rstrip("/").endswith(max(p.name for p in versions))
     assert sorted(again.collect()) == sorted(got.collect())
     folders = {p.name for p in Path(newest.replace("file:", "")).iterdir() if p.is_dir()}

@@ -49,6 +49,20 @@ def test_second_ingest_replaces_the_table(spark, sf001, tmp_path):
     assert once > 0 and read_telemetry(spark, str(tmp_path)).count() == once
 
 
+def test_other_readers_never_see_two_versions(spark, sf001, tmp_path):
+    lines = read_table(spark, sf001, "log_lines")
+    path = str(tmp_path / "telemetry.parquet")
+    seen = []
+    for kept in (lines, lines.where("line_no % 2 = 0")):
+        folder = ingest.ingest_lines(kept, path, view="cleansed_view")
+        seen.append(spark.table("cleansed_view").count())
+        assert seen[-1] == spark.read.parquet(folder).count()
+    assert seen[0] > seen[1] > 0
+    with pytest.raises(Exception, match="(?i)infer schema"):
+        spark.read.parquet(path)
+    spark.sql("DROP VIEW cleansed_view")
+
+
 def test_only_a_missing_path_means_no_data_yet(spark, tmp_path):
     marks = MarkStore(str(tmp_path / "marks"))
     assert marks.read(spark) == 0
