@@ -35,13 +35,11 @@ def ingest_wire_messages(spark: SparkSession, root: str, target: str | None = No
                          format: str = "text", options: dict[str, str] | None = None) -> DataFrame:
     """Decode captured messages to record lines and publish each line as a keyless record.
 
-    The decoded lines are stored once under the working folder, so the
-    publication and the returned table share one decoding pass.
+    Returns the lines with the keys of their messages, which the published text lacks; they are decoded again only if
+    the caller reads them.
     """
-    staged = work_dir(spark, "wire_lines")
-    wire_lines(read_table(spark, root, "wire_messages")).write.parquet(staged)
-    lines = spark.read.parquet(staged)
-    publish(lines, "line", format, target or f"{staged}-published", options)
+    lines = wire_lines(read_table(spark, root, "wire_messages"))
+    publish(lines, "line", format, target or work_dir(spark, "wire_lines"), options)
     return lines
 
 

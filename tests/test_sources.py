@@ -58,3 +58,35 @@ def test_stream_publication_to_a_text_folder(spark, sf01, tmp_path):
     q.awaitTermination()
     published = spark.read.text(str(tmp_path / "out"))
     assert published.count() == spark.read.parquet(f"{sf01}/log_lines.parquet").count()
+
+
+class TopicReader:
+    """Stands in for a session whose Kafka connector isn't installed, and keeps what it is asked for."""
+
+    def __init__(self, messages):
+        self.readStream, self.messages, self.asked = self, messages, {}
+
+    def format(self, name):
+        self.asked["format"] = name
+        return self
+
+    def options(self, **options):
+        self.asked |= options
+        return self
+
+    def load(self):
+        return self.messages
+
+
+def test_topics_are_read_from_the_start_unless_told_otherwise(spark):
+    from railscope.streaming.sources import read_stream
+
+    messages = spark.createDataFrame([(b"k", "a|é".encode()), (None, None)], "key binary, value binary")
+    topic = TopicReader(messages)
+    assert [row.line for row in read_stream(topic, "kafka", {"subscribe": "atp"}).collect()] == ["a|é", None]
+    assert topic.asked == {"format": "kafka", "subscribe": "atp", "startingOffsets": "earliest"}
+    read_stream(topic, "kafka", {"subscribe": "atp", "startingOffsets": "latest", "maxOffsetsPerTrigger": "5"})
+    assert topic.asked["startingOffsets"] == "latest" and topic.asked["maxOffsetsPerTrigger"] == "5"
+    plain = TopicReader(messages)
+    read_stream(plain, "rate")
+    assert plain.asked == {"format": "rate"}
