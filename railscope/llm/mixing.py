@@ -2,9 +2,9 @@
 
 Each source gets a share of all words by its weight, up to ``MAX_EPOCHS`` times what it holds; what a capped source
 can't use goes to the others by weight. A source's target is met by complete epochs first. The rest comes from its
-documents in the order of exponential keys divided by their quality weights, up to the word budget. The cut is
-found from sums over key bands, so only the band that holds it is sorted, and a source that holds most of the corpus
-is spread over all tasks.
+documents in the order of exponential keys divided by their quality weights, up to the word budget. Callers can name a
+column with these weights, such as a trained model's scores. The cut is found from sums over ranges of keys, each time
+within the range that holds it, until few enough keys are left to be sorted. No task ever sorts a large source.
 
 Null and empty texts have no words: they count nothing and take nothing. A null source is a source of its own and
 comes last. Equal rows get equal keys, so they are taken or left together. The result is the same on every run.
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from railscope.llm.storage import stored
+from railscope.llm.storage import free_name, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -24,8 +24,15 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
 
-#: Bands of sampling keys summed for each source.
-BANDS = 4096
+#: The least quality weight, so that every document can be drawn in the end.
+SMALLEST_WEIGHT = 1e-6
+
+#: A key's place among all keys has so many bits, of which each pass over the keys settles some.
+PLACE_BITS = 48
+PASS_BITS = 12
+
+#: Keys of one source that a task may sort.
+SORTED_KEYS = 100_000
 
 
 def word_count(text: Column) -> Column:
@@ -39,9 +46,19 @@ def quality_weight(text: Column) -> Column:
 
 
 def sampling_key(doc_id: Column, weight: Column, seed: int) -> Column:
-    """An exponential variable at rate ``weight``; the smallest keys are sampled first."""
+    """An exponential variable at rate ``weight``; the smallest keys are sampled first.
+
+    A weight that is null, not a number or not above 0 counts as a very small one.
+    """
     uniform = (F.pmod(F.xxhash64(F.lit(seed), doc_id), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    return -F.log(uniform) / weight
+    usable = F.when((weight > SMALLEST_WEIGHT) & ~F.isnan(weight), weight).otherwise(SMALLEST_WEIGHT)
+    return -F.log(uniform) / usable
+
+
+def key_place(sample_key: Column) -> Column:
+    """Where a key stands among all possible ones, as a whole number; a smaller key never has a larger place."""
+    most = 1 << PLACE_BITS
+    return F.least(F.floor(sample_key / (1 + sample_key) * float(most)), F.lit(most - 1)).cast("long")
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
@@ -64,62 +81,73 @@ def source_targets(sizes: DataFrame) -> DataFrame:
 
 
 def sampling_plan(rows: DataFrame) -> DataFrame:
-    """Complete epochs and the last sampling key taken for each source.
+    """Complete epochs and where the last, partial one ends, for each source.
 
-    ``rows`` has ``source``, ``size`` and ``sample_key`` for each document. ``cut`` is null where no document is
-    taken beyond the complete epochs.
+    ``rows`` has ``source``, ``size`` and ``sample_key`` for each document. Of the partial epoch, the source gives the
+    documents whose key has a place before ``full_to`` and those with a key up to ``cut``; both are null where it gives none.
     """
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     targets = stored(source_targets(sizes).withColumn("epochs", epochs)
                      .withColumn("budget", F.col("target") - F.col("epochs") * F.col("source_size")), "mix-targets")
-    band = F.floor((1 - F.exp(-F.col("sample_key"))) * BANDS).alias("band")
-    bands = rows.groupBy("source", band).agg(F.sum("size").alias("held"))
-    running = Window.partitionBy("source").orderBy("band")
-    budgets = targets.select(F.col("source").alias("of"), "budget")
-    crossing = (bands.withColumn("through", F.sum("held").over(running))
-                .join(budgets, F.col("source").eqNullSafe(F.col("of")))
-                .where("through >= budget and through - held < budget")
-                .select("of", F.col("band").alias("cut_band"), (F.col("through") - F.col("held")).alias("before"), "budget"))
-    near = rows.join(crossing, F.col("source").eqNullSafe(F.col("of")) & (band == F.col("cut_band")))
-    order = Window.partitionBy("source").orderBy("sample_key")
-    middle = F.col("before") + F.sum("size").over(order) - F.col("size") / 2
-    cuts = (near.withColumn("middle", middle).groupBy("source")
-            .agg(F.max(F.when(F.col("middle") <= F.col("budget"), F.col("sample_key"))).alias("inside"),
-                 F.first("cut_band").alias("cut_band")))
-    # Without a document inside the band, everything before the band is still taken.
-    edge = -F.log(1 - F.col("cut_band") / float(BANDS))
-    cuts = cuts.select(F.col("source").alias("of"), F.coalesce("inside", edge).alias("cut"))
+
+    place = key_place(F.col("sample_key"))
+    open_ = targets.select(F.col("source").alias("of"), "budget", F.lit(0).cast("long").alias("range"), F.lit(0).cast("long").alias("before"))
+    for bits in range(PLACE_BITS - PASS_BITS, -1, -PASS_BITS):
+        inside = F.col("source").eqNullSafe(F.col("of")) & (F.shiftright(place, bits + PASS_BITS) == F.col("range"))
+        parts = (rows.join(open_, inside).groupBy("of", F.shiftright(place, bits).alias("range"))
+                 .agg(F.sum("size").alias("held"), F.count("*").alias("keys"), F.first("budget").alias("budget"),
+                      F.first("before").alias("start")))
+        running = Window.partitionBy("of").orderBy("range")
+        open_ = stored(parts.withColumn("before", F.col("start") + F.sum("held").over(running) - F.col("held"))
+                       .where("before < budget and before + held >= budget")
+                       .select("of", "budget", "range", "before", "keys"), "mix-ranges")
+        if (open_.agg(F.max("keys")).first()[0] or 0) <= SORTED_KEYS:
+            break
+
+    # Equal keys are taken or left together; the last one taken brings the source nearest to its budget.
+    near = (rows.join(open_, F.col("source").eqNullSafe(F.col("of")) & (F.shiftright(place, bits) == F.col("range")))
+            .groupBy("of", "sample_key").agg(F.sum("size").alias("size"), *[F.first(c).alias(c) for c in ("range", "before", "budget")]))
+    middle = F.col("before") + F.sum("size").over(Window.partitionBy("of").orderBy("sample_key")) - F.col("size") / 2
+    cuts = near.withColumn("middle", middle).groupBy("of").agg(
+        F.max(F.when(F.col("middle") <= F.col("budget"), F.col("sample_key"))).alias("cut"),
+        F.shiftleft(F.first("range"), bits).alias("full_to"))
     return targets.join(cuts, F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
 
 
-def mix_sources(docs: DataFrame, seed: int = 1) -> tuple[DataFrame, DataFrame]:
+def mix_sources(docs: DataFrame, seed: int = 1, weight: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Sizes and keys of every document, and the plan that says how often each is taken (see ``repeats``)."""
     rows = stored(docs.select(
         "doc_id", "source", word_count(F.col("text")).alias("size"),
-        sampling_key(F.col("doc_id"), quality_weight(F.col("text")), seed).alias("sample_key")), "mix-rows")
+        sampling_key(F.col("doc_id"), document_weight(docs, weight), seed).alias("sample_key")), "mix-rows")
     return rows, stored(sampling_plan(rows), "mix-plan")
 
 
-def repeats(sample_key: Column) -> Column:
-    """How often the plan takes a document: its source's epochs, and once more up to the cut."""
-    return (F.col("epochs") + F.when(sample_key <= F.col("cut"), 1).otherwise(0)).cast("long")
+def document_weight(docs: DataFrame, weight: str | None) -> Column:
+    """The column ``weight`` or, without one, the weight that the text itself suggests."""
+    return docs[weight].cast("double") if weight else quality_weight(docs["text"])
+
+
+def repeats(sample_key: Column, plan: Column) -> Column:
+    """How often a plan takes a document: its source's epochs, and once more in the partial one."""
+    partial = (key_place(sample_key) < plan["full_to"]) | (sample_key <= plan["cut"])
+    return (plan["epochs"] + F.when(partial, 1).otherwise(0)).cast("int")
 
 
-def mixture(docs: DataFrame, seed: int = 1) -> DataFrame:
+def mixture(docs: DataFrame, seed: int = 1, weight: str | None = None) -> DataFrame:
     """Words that the mix takes from every document, repeats counted."""
-    rows, plan = mix_sources(docs, seed)
-    plan = plan.withColumnRenamed("source", "of")
-    return rows.join(plan, F.col("source").eqNullSafe(F.col("of"))).select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * repeats(F.col("sample_key"))).alias("taken"))
+    rows, plan = mix_sources(docs, seed, weight)
+    plan = plan.select(F.struct("*").alias("plan"))
+    return rows.join(plan, F.col("source").eqNullSafe(F.col("plan.source"))).select(
+        "doc_id", "size", "plan.source_size", "plan.target",
+        (F.col("size") * repeats(F.col("sample_key"), F.col("plan"))).alias("taken"))
 
 
-def mixed_documents(docs: DataFrame, seed: int = 1) -> DataFrame:
+def mixed_documents(docs: DataFrame, seed: int = 1, weight: str | None = None) -> DataFrame:
     """The mixed corpus: every document as often as the plan takes it, with its own columns."""
-    _, plan = mix_sources(docs, seed)
-    plan = plan.select(F.struct("source", "epochs", "cut").alias("mix_plan"))
-    key = sampling_key(docs["doc_id"], quality_weight(docs["text"]), seed)
-    times = (F.col("mix_plan.epochs") + F.when(key <= F.col("mix_plan.cut"), 1).otherwise(0)).cast("int")
-    copies = F.array_repeat(F.lit(0), times)
-    return (docs.join(plan, docs["source"].eqNullSafe(F.col("mix_plan.source")))
-            .select(*[docs[c] for c in docs.columns], F.explode(copies).alias("mix_copy")).select(*docs.columns))
+    _, plan = mix_sources(docs, seed, weight)
+    name, copy = free_name(docs, "mix_plan"), free_name(docs, "mix_copy")
+    plan = plan.select(F.struct("*").alias(name))
+    times = repeats(sampling_key(docs["doc_id"], document_weight(docs, weight), seed), F.col(name))
+    return (docs.join(plan, docs["source"].eqNullSafe(F.col(name)["source"]))
+            .select(*[docs[c] for c in docs.columns], F.explode(F.array_repeat(F.lit(0), times)).alias(copy)).select(*docs.columns))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from railscope.llm.contamination import WORD_BYTES
-from railscope.llm.storage import stored
+from railscope.llm.storage import free_name, stored
 from railscope.session import ship_package
 
 BUCKETS = 10_000
@@ -203,7 +203,5 @@ def resampling_report(docs: DataFrame, target: DataFrame) -> DataFrame:
 
 def resampled(docs: DataFrame, target: DataFrame, percent: int = 10, pairs: bool = True) -> DataFrame:
     """The drawn documents with their own columns."""
-    name = "importance"
-    while any(column.lower() == name for column in docs.columns):
-        name += "_"
+    name = free_name(docs, "importance")
     return drawn(scored(docs, target, name, pairs), name, percent).where(F.col(name)["rank"].isNotNull()).select(*docs.columns)

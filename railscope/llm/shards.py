@@ -2,8 +2,9 @@
 
 Documents with equal texts form a group that always stays in one shard. The largest differencing method balances the
 groups: take the two partial partitions with the largest spread, add them in opposite order, repeat until one is left.
-Groups are dealt into about as many blocks as a block has groups, so neither a block nor the closing step over the
-blocks' partial partitions ever holds more than about the square root of all groups.
+Groups are dealt into about as many blocks as a block has groups, so no task ever holds more than a few times the square
+root of all groups. Groups too large for a block to balance are placed first. Each block then begins with its part of
+their loads, as one more partial partition, so that the smaller groups make up for what the large ones left uneven.
 
 A null text counts as an empty one. Equal rows are kept. An empty table gives an empty result. A group larger than
 a fair share gets a shard mostly to itself, since it can't be divided.
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from railscope.llm.storage import stored
+from railscope.llm.storage import free_name, stored
 from railscope.session import ship_package
 
 #: Groups per block at least: smaller blocks only add calls.
@@ -68,32 +69,39 @@ def difference(loads: np.ndarray) -> np.ndarray:
     return out.reshape(items, shards)
 
 
+def place(groups: pd.DataFrame, loads: np.ndarray) -> pd.DataFrame:
+    """Give each group a ``shard``, so that with ``loads``, what every shard has already, they end up even."""
+    groups = groups.sort_values(["group_bytes", "text_group"], ascending=False)
+    items = np.zeros((len(groups) + 1, len(loads)), dtype=np.int64)
+    items[0] = loads
+    items[1:, 0] = groups["group_bytes"]
+    parts = difference(items)
+    # The parts of the loads have their shards; what was added to a part goes there too.
+    return groups.assign(shard=np.argsort(parts[0])[parts[1:, 0]].astype(np.int32))
+
+
 def group_shards(groups: DataFrame, shards: int) -> DataFrame:
     """The shard of each group; ``groups`` has ``text_group`` (unique) and ``group_bytes``."""
     ship_package(groups.sparkSession)
-    count = groups.count()
+    count, held = groups.agg(F.count("*"), F.coalesce(F.sum("group_bytes"), F.lit(0))).first()
     blocks = max(1, math.ceil(count / max(MIN_BLOCK, math.isqrt(count))))
+    # More than a block's share of one shard; there are fewer of these groups than blocks times shards.
+    large = F.col("group_bytes") > (held // (shards * blocks) if blocks > 1 else held)
+    schema = "text_group binary, group_bytes long, shard int"
+
+    first = stored(groups.where(large).select("text_group", "group_bytes", F.lit(0).alias("block")).groupBy("block").applyInPandas(
+        lambda rows: place(rows.drop(columns="block"), np.zeros(shards, dtype=np.int64)), schema), "shard-large-groups")
+    loads = np.zeros(shards, dtype=np.int64)
+    for shard, load in first.groupBy("shard").agg(F.sum("group_bytes")).collect():
+        loads[shard] = load
+    rest = max(1, held - int(loads.sum()))
 
     def within(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values(["group_bytes", "text_group"], ascending=False)
-        loads = np.zeros((len(block), shards), dtype=np.int64)
-        loads[:, 0] = block["group_bytes"]
-        return block.assign(part=difference(loads)[:, 0])
-
-    def across(partials: pd.DataFrame) -> pd.DataFrame:
-        loads = partials.pivot(index="block", columns="part", values="part_bytes").reindex(columns=range(shards))
-        shard = difference(loads.fillna(0).to_numpy(dtype=np.int64))
-        return pd.DataFrame({"block": np.repeat(loads.index.to_numpy(), shards),
-                             "part": np.tile(np.arange(shards, dtype=np.int32), len(loads)), "shard": shard.ravel()})
-
-    blocked = groups.select("text_group", "group_bytes",
-                            F.pmod(F.xxhash64("text_group"), F.lit(blocks)).cast("int").alias("block"))
-    parts = stored(blocked.groupBy("block").applyInPandas(
-        within, "text_group binary, group_bytes long, block int, part int"), "shard-parts")
-    # One row for each block and part: at most about the square root of all groups.
-    partials = parts.groupBy("block", "part").agg(F.sum("group_bytes").alias("part_bytes"))
-    placed = partials.withColumn("all", F.lit(0)).groupBy("all").applyInPandas(across, "block int, part int, shard int")
-    return parts.join(stored(placed, "shard-blocks"), ["block", "part"]).select("text_group", "shard")
+        return place(block.drop(columns="block"), np.floor(loads * (block["group_bytes"].sum() / rest)).astype(np.int64))
+
+    blocked = groups.where(~large).select("text_group", "group_bytes", F.pmod(F.xxhash64("text_group"), F.lit(blocks)).alias("block"))
+    placed = stored(blocked.groupBy("block").applyInPandas(within, schema), "shard-groups-placed")
+    return placed.union(first).select("text_group", "shard")
 
 
 def number_slots(rows: DataFrame, order: list[str]) -> DataFrame:
@@ -126,6 +134,7 @@ def with_shards(docs: DataFrame, shards: int = 8) -> DataFrame:
     """The documents with all their columns and the ``shard`` that each goes to, in place of any column of that name."""
     group = text_group(docs["text"])
     groups = docs.groupBy(group.alias("text_group")).agg(F.sum(text_bytes(docs["text"])).alias("group_bytes"))
-    placed = group_shards(stored(groups, "shard-groups"), shards).select(F.struct("text_group", "shard").alias("shard_of"))
-    return docs.join(placed, group == F.col("shard_of.text_group")).select(
-        *[docs[column] for column in docs.columns if column.lower() != "shard"], F.col("shard_of.shard").alias("shard"))
+    name = free_name(docs, "shard_of")
+    placed = group_shards(stored(groups, "shard-groups"), shards).select(F.struct("text_group", "shard").alias(name))
+    return docs.join(placed, group == F.col(name)["text_group"]).select(
+        *[docs[column] for column in docs.columns if column.lower() != "shard"], F.col(name)["shard"].alias("shard"))

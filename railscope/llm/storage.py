@@ -23,6 +23,13 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     return table
 
 
+def free_name(frame: DataFrame, name: str) -> str:
+    """``name``, or a longer one if the table has a column of that name."""
+    while any(column.lower() == name for column in frame.columns):
+        name += "_"
+    return name
+
+
 def discard(*tables: DataFrame) -> None:
     """Delete tables that ``stored`` wrote in this run and that nothing reads any more."""
     for table in tables:

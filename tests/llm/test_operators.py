@@ -2,9 +2,11 @@
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from railscope.llm import contamination, language, mixing, near_duplicates, quality, repeats, rules, shards, tokens, toxicity
@@ -108,6 +110,58 @@ def test_shards_balance_and_keep_equal_texts_together(docs, rows):
     assert np.ptp(placed) <= 5
 
 
+def test_shards_are_even_across_blocks_beside_a_large_group_of_copies(spark, monkeypatch):
+    # Made-up sizes: 31 blocks of texts, and copies of one text that are just under a fair share of all bytes.
+    monkeypatch.setattr(shards, "MIN_BLOCK", 64)
+    pick = random.Random(9)
+    texts = [f"{i} " + "x" * int(pick.paretovariate(1.2) * 50 % 900) for i in range(2000)]
+    copy = "y" * 799
+    texts += [copy] * int(0.98 * sum(len(text) + 1 for text in texts) / 7 / 800)
+    docs = spark.createDataFrame([(i, text, "own", "own") for i, text in enumerate(texts)], "doc_id long, text string, shard_of string, Shard string")
+    got = shards.shard_manifest(docs).collect()
+    held = np.zeros(8)
+    for row in got:
+        held[row.shard] += row.size
+    assert len(got) == len(texts) and held.sum() == sum(len(text) + 1 for text in texts)
+    assert np.ptp(held) <= max(len(text) + 1 for text in texts[:2000])
+    assert len({row.shard for row in got if texts[row.doc_id] == copy}) == 1
+    sharded = shards.with_shards(docs)
+    assert sharded.columns == ["doc_id", "text", "shard_of", "shard"]
+    assert {row.doc_id: row.shard for row in sharded.collect()} == {row.doc_id: row.shard for row in got}
+
+
+@pytest.mark.parametrize("weight", [None, "score"])
+def test_mix_equals_a_plain_sampler(spark, monkeypatch, weight):
+    # Made-up sources: plain, full of symbols, tiny, without words, and one text repeated.
+    monkeypatch.setattr(mixing, "SORTED_KEYS", 20)
+    pick = random.Random(6)
+    texts = [("plain", "word " * pick.randint(1, 40)) for _ in range(500)] + [("plain", "### " * 900)] + [
+        ("signs", "#*% " * pick.randint(1, 40)) for _ in range(300)] + [("tiny", "one"), ("tiny", "one two"), ("void", None), (None, " "), (None, "a b")]
+    rows = [(i, text, source, pick.choice([None, 0.0, 0.5, float("nan"), 3.0]), "own", "own") for i, (source, text) in enumerate(texts)]
+    rows += [(1, *rows[1][1:])] * 60
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, score double, mix_plan string, mix_copy string").repartition(3)
+    got = mixing.mixture(docs, weight=weight).collect()
+    keys = {row.doc_id: row.sample_key for row in mixing.mix_sources(docs, weight=weight)[0].collect()}
+    source_of = {row[0]: row[2] for row in rows}
+    for source in {row[2] for row in rows}:
+        own = [row for row in got if source_of[row.doc_id] == source]
+        size, target = sum(row["size"] for row in own), own[0].target
+        epochs = int(target // size) if size else 0
+        sizes = Counter()
+        for row in own:
+            sizes[keys[row.doc_id]] += row["size"]
+        before, once_more = 0, set()
+        for key in sorted(sizes):
+            if target - epochs * size > 0 and before + sizes[key] / 2 <= target - epochs * size:
+                once_more.add(key)
+            before += sizes[key]
+        assert sum(row.taken for row in own) == sum(row["size"] * (epochs + (keys[row.doc_id] in once_more)) for row in own)
+        assert all(row.taken == row["size"] * (epochs + (keys[row.doc_id] in once_more)) for row in own)
+    taken = mixing.mixed_documents(docs, weight=weight)
+    assert taken.columns == docs.columns
+    assert taken.select(F.sum(mixing.word_count(F.col("text")))).first()[0] == sum(row.taken for row in got)
+
+
 def test_mix_reaches_its_targets(docs, rows):
     got = by_id(mixing.mixture(docs), "size", "source_size", "target", "taken")
     assert got == by_id(mixing.mixture(docs), "size", "source_size", "target", "taken")
