@@ -197,7 +197,9 @@ def drawn(scores: DataFrame, name: str = "importance", percent: int = 10, least_
 
 def resampling_report(docs: DataFrame, target: DataFrame) -> DataFrame:
     """Weight, score and rank of every document (``doc_id``, ``text``) against the target's texts."""
-    return drawn(scored(docs.select("doc_id", "text"), target).drop("text")).select(
+    # Stored, because dealing rows out by ranges reads them twice.
+    scores = stored(scored(docs.select("doc_id", "text"), target).drop("text"), "resampling-scores")
+    return drawn(scores).select(
         "doc_id", *[f"importance.{column}" for column in ("n_features", "weight", "score", "rank")])
 
 
