@@ -4,12 +4,16 @@ A text splits into pre-tokens whose tokens don't depend on their neighbours. Len
 those that have an entry in the vocabulary, are looked up in a table that is broadcast once; its size is bounded by
 the vocabulary. Each worker encodes the others when it first meets them and keeps their lengths.
 
-Null texts count as empty: 0 tokens. Special tokens written out in a text count as one token each, as the tokenizer
+That holds for tokenizer files that declare this splitting and leave the text before it as it is; with any other file,
+whole texts are encoded.
+
+Null texts count as empty: 0 tokens. Equal rows get equal counts. Special tokens written out in a text count as one token each, as the tokenizer
 does by default.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator
 from pathlib import Path
@@ -25,6 +29,9 @@ from railscope.session import ship_package
 #: The pre-tokens of the byte-level scheme.
 PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
+#: How a tokenizer file declares that scheme.
+BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+
 #: Characters outside these ranges may be letters in one Unicode version and unassigned in another, so texts that
 #: have any go to the tokenizer whole.
 UNSETTLED = re.compile("[^\u0000-ԯḀ-⁯₠-₿℀-⯿　-鿿가-힣＀-￯"
@@ -39,6 +46,12 @@ def encoded_length(tokenizer: Tokenizer, text: str) -> int:
     return len(tokenizer.encode(text, add_special_tokens=False).ids)
 
 
+def splits_byte_level(definition: str) -> bool:
+    """Whether a tokenizer splits texts as ``PRE_TOKEN`` does, without changing them first."""
+    declared = json.loads(definition)
+    return not declared.get("normalizer") and BYTE_LEVEL.items() <= (declared.get("pre_tokenizer") or {}).items()
+
+
 def frequent_lengths(tokenizer: Tokenizer) -> dict[str, int]:
     """Token counts of all vocabulary entries that are whole pre-tokens."""
     special = {token.content for token in tokenizer.get_added_tokens_decoder().values()}
@@ -75,7 +88,8 @@ def token_counter(spark: SparkSession, tokenizer_json: str):
     tokenizer.no_truncation()
     tokenizer.no_padding()
     special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    shared = spark.sparkContext.broadcast((tokenizer.to_str(), frequent_lengths(tokenizer)))
+    known = splits_byte_level(definition)
+    shared = spark.sparkContext.broadcast((tokenizer.to_str(), frequent_lengths(tokenizer) if known else {}))
 
     @F.arrow_udf("bigint")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -86,7 +100,7 @@ def token_counter(spark: SparkSession, tokenizer_json: str):
         def tokens(text: str | None) -> int:
             if not text:
                 return 0
-            if any(token in text for token in special) or (not text.isascii() and UNSETTLED.search(text)):
+            if not known or any(token in text for token in special) or (not text.isascii() and UNSETTLED.search(text)):
                 return encoded_length(own, text)
             return sum(map(lengths.__getitem__, PRE_TOKEN.findall(text)))
 

@@ -1,6 +1,6 @@
 """Toxicity grades by cumulative-link ordinal regression on sparse word features.
 
-A text's features are which of at most ``FEATURES`` telling words and stems it holds, by hash. A stem counts where a text
+A text's features are which telling words and stems it holds, by hash. A stem counts where a text
 has several of its forms, which catches insults that are inflected or put together anew each time. One weight vector
 serves all grades; the grades differ only in their thresholds, so P(grade >= k) = logistic(weights . features -
 threshold_k). The result is the expected grade, between 0 (harmless) and ``GRADES``.
@@ -29,7 +29,6 @@ from railscope.session import ship_package
 #: Labelled documents that the model is fitted on at most.
 TRAINING_DOCUMENTS = 5000
 GRADES = 3
-FEATURES = 512
 
 #: Words that begin with the same bytes count as forms of one stem.
 STEM_BYTES = 6
@@ -84,14 +83,13 @@ def text_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return text[order], features[order]
 
 
-def _design(text: np.ndarray, words: np.ndarray, count: int, telling: np.ndarray) -> np.ndarray:
-    """One row for each text with 1 for each telling word it holds."""
-    out = np.zeros((count, len(telling)))
-    if len(telling):
-        at = np.minimum(np.searchsorted(telling, words), len(telling) - 1)
-        held = telling[at] == words
-        out[text[held], at[held]] = 1
-    return out
+def _marks(text: np.ndarray, words: np.ndarray, telling: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Text and telling word, both by index, wherever a text holds such a word."""
+    if not len(telling):
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+    at = np.minimum(np.searchsorted(telling, words), len(telling) - 1)
+    held = telling[at] == words
+    return text[held], at[held]
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
@@ -119,9 +117,9 @@ def fit_grading(text: np.ndarray, words: np.ndarray, toxic: np.ndarray) -> Gradi
     evidence = toxic_evidence(held, bad, usual)
     needed = np.log(max(1, len(vocabulary)) / CHANCE)
     chosen = np.flatnonzero((held >= MIN_TEXTS) & (evidence >= needed) & (2 * bad >= held))
-    telling = np.sort(vocabulary[chosen[np.argsort(-evidence[chosen], kind="stable")[:FEATURES]]])
-    inputs = _design(text, words, len(toxic), telling)
-    marks = inputs.sum(axis=1)
+    telling = vocabulary[chosen]
+    text, word = _marks(text, words, telling)
+    marks = np.bincount(text, minlength=len(toxic))
     grades = np.where(toxic > 0, np.select([marks <= 1, marks <= 3], [1, 2], 3), 0)
 
     weights = np.full(len(telling), 1.0)
@@ -129,8 +127,9 @@ def fit_grading(text: np.ndarray, words: np.ndarray, toxic: np.ndarray) -> Gradi
     state = [np.zeros(len(weights) + GRADES), np.zeros(len(weights) + GRADES)]
     for step in range(1, 801):
         thresholds = np.cumsum(np.r_[gaps[0], np.exp(gaps[1:])])
+        total = np.bincount(text, weights=weights[word], minlength=len(toxic))
         # P(grade >= k) for k = 0 to GRADES + 1; the likelihood of a grade is the difference of two neighbours.
-        above = np.hstack([np.ones((len(toxic), 1)), _logistic((inputs @ weights)[:, None] - thresholds), np.zeros((len(toxic), 1))])
+        above = np.hstack([np.ones((len(toxic), 1)), _logistic(total[:, None] - thresholds), np.zeros((len(toxic), 1))])
         rows = np.arange(len(toxic))
         chance = np.maximum(above[rows, grades] - above[rows, grades + 1], 1e-9)
         slopes = above * (1 - above)
@@ -139,7 +138,8 @@ def fit_grading(text: np.ndarray, words: np.ndarray, toxic: np.ndarray) -> Gradi
         toward[rows, grades + 1] -= slopes[rows, grades + 1] / chance
         by_threshold = -toward[:, 1:-1].sum(axis=0)
         tail = np.cumsum(by_threshold[::-1])[::-1]
-        slope = np.r_[inputs.T @ toward.sum(axis=1) - 0.05 * weights, tail[0], tail[1:] * np.exp(gaps[1:]) - 0.1 * gaps[1:]]
+        pull = np.bincount(word, weights=toward.sum(axis=1)[text], minlength=len(telling))
+        slope = np.r_[pull - 0.05 * weights, tail[0], tail[1:] * np.exp(gaps[1:]) - 0.1 * gaps[1:]]
         slope /= max(1, len(toxic))
         state[0] = 0.9 * state[0] + 0.1 * slope
         state[1] = 0.99 * state[1] + 0.01 * slope**2
@@ -150,12 +150,8 @@ def fit_grading(text: np.ndarray, words: np.ndarray, toxic: np.ndarray) -> Gradi
 
 def grade_chances(grading: Grading, texts: list[bytes]) -> np.ndarray:
     """P(grade >= k) of each text for k = 1 to ``GRADES``."""
-    text, words = text_features(texts)
-    total = np.zeros(len(texts))
-    if len(grading.words):
-        at = np.minimum(np.searchsorted(grading.words, words), len(grading.words) - 1)
-        held = grading.words[at] == words
-        total = np.bincount(text[held], weights=grading.weights[at[held]], minlength=len(texts))
+    text, word = _marks(*text_features(texts), grading.words)
+    total = np.bincount(text, weights=grading.weights[word], minlength=len(texts))
     return _logistic(total[:, None] - grading.thresholds)
 
 

@@ -173,8 +173,9 @@ def test_mix_reaches_its_targets(docs, rows):
     assert sum({row[3]: got[row[0]][2] for row in rows}.values()) == pytest.approx(sum(row[0] for row in got.values()))
 
 
-def test_token_counts_equal_the_tokenizer(spark):
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+@pytest.mark.parametrize("vocabulary", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_token_counts_equal_the_tokenizer(spark, vocabulary):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], vocabulary)
     held = [*texts()[:20], "  two  spaces \n\n", "it's <|endoftext|> 12³ ½", "日本語 텍스트 \U0001f600", "ⴀ꟎ Ᲊ"]
     got = by_id(tokens.token_report(spark.createDataFrame(list(enumerate(held)), "doc_id long, text string"), path), "n_tokens")
     tokenizer = tokens.Tokenizer.from_file(path)
@@ -227,6 +228,20 @@ def test_toxicity_knows_rare_insults_beside_common_ones():
     assert list(toxicity.grade_chances(grading, new)[:, 0] >= toxicity.REJECTED_FROM) == [True, True, *[False] * 200]
 
 
+def test_toxicity_keeps_every_telling_word():
+    # Made-up text: 650 insults, each in six of the toxic texts.
+    pick = random.Random(13)
+    words = ["".join(pick.choices("abcdefgh", k=5)) for _ in range(300)]
+    insults = [f"qz{chr(97 + i // 26)}{chr(97 + i % 26)}w" for i in range(650)]
+    held = [" ".join([*pick.choices(words, k=40), *([insults[(i + j) % 650] for j in range(0, 600, 100)] if i < 650 else [])])
+            for i in range(8000)]
+    owner, features = toxicity.text_features([text.encode() for text in held])
+    grading = toxicity.fit_grading(owner, features, np.array([float(i < 650) for i in range(8000)]))
+    assert len(grading.words) == 650
+    new = [" ".join([*pick.choices(words, k=40), *insults[i : i + 6]]).encode() for i in range(645)]
+    assert (toxicity.grade_chances(grading, new)[:, 0] >= toxicity.REJECTED_FROM).all()
+
+
 def test_page_languages(spark):
     known = [(i, ("the house of and " if i % 2 else "der hund und das ") * 9, "en" if i % 2 else "de") for i in range(20)]
     pages = [(1, "http://a.example.de/x", '<html lang="de"><p>der hund und das</p>'), (2, "http://b.example.com", "<p>the house of and</p>"),
