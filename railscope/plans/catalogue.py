@@ -7,7 +7,7 @@ fault family counted by one dimension.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from railscope.functions.bands import humidity_band, speed_band, temperature_band, weather_label
 from railscope.functions.faults import FaultFamily
+from railscope.functions.parsing import train_series
 from railscope.operators.fault_report import fault_report, reaggregate
 from railscope.operators.lookup import lookup
 
@@ -79,10 +80,22 @@ def dimension_report(telemetry: DataFrame, family: FaultFamily, dim: Dimension,
     return reaggregate(keyed, family, {dim.key: dim.key})
 
 
-def live_key(dim: Dimension, dictionaries: Mapping[str, DataFrame] | None = None) -> Callable[[DataFrame], DataFrame]:
-    """Row-level key derivation for streams: adds ``dim.key`` to each row (stream-static join for lookups)."""
-    def apply(df: DataFrame) -> DataFrame:
-        if dim.dictionary is None:
-            return df.withColumn(dim.key, dim.expr("double"))
-        return lookup(df, dictionaries[dim.dictionary], dim.id_col, dim.key, by_series=dim.by_series)
-    return apply
+def look_up_keys(counts: DataFrame, reports: Iterable[tuple[str, str, Dimension]], dictionaries: Mapping[str, DataFrame]) -> DataFrame:
+    """Replace IDs by their dictionary values in counts of many reports, keyed by ``family``, ``dimension`` and ``key``.
+
+    ``reports`` are (family, dimension label, dimension). Keys of reports without dictionary, and IDs that a dictionary
+    lacks, stay. Several IDs may end up with one key; the caller sums their counts.
+    """
+    looked_up = [report for report in reports if report[2].dictionary]
+    values = None
+    for family, label, dim in looked_up:
+        part = dictionaries[dim.dictionary].select(F.lit(family).alias("_family"), F.lit(label).alias("_dimension"),
+                                                   F.col("key").alias("_id"), F.col("value").alias("_value"))
+        values = part if values is None else values.union(part)
+    if values is None:
+        return counts
+    by_series = F.col("dimension").isin([label for _, label, dim in looked_up if dim.by_series])
+    sought = F.when(by_series, train_series("key")).otherwise(F.col("key"))
+    named = counts.join(values, (F.col("family") == F.col("_family")) & (F.col("dimension") == F.col("_dimension"))
+                        & (sought == F.col("_id")), "left")
+    return named.withColumn("key", F.coalesce("_value", "key")).select(*counts.columns)

@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railscope.functions.faults import ATP, BALISE, SIGNAL, FaultFamily
-from railscope.functions.parsing import train_series
-from railscope.plans.catalogue import DIMENSIONS, Dimension
+from railscope.plans.catalogue import DIMENSIONS, Dimension, look_up_keys
 from railscope.plans.ingest import ingest_log_files
 from railscope.plans.reports import dictionary
 from railscope.session import work_dir
@@ -68,18 +67,8 @@ def count_records(telemetry: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
 
 def name_counts(counts: DataFrame, dictionaries: Mapping[str, DataFrame], by: tuple[str, ...] = ()) -> DataFrame:
     """Counts from ``count_records`` as reports ``(*by, family, dimension, key, metric, value)``, with the IDs looked up."""
-    looked_up = [(family, label, dim) for family, label, dim in REPORTS if dim.dictionary]
-    values = None
-    for family, label, dim in looked_up:
-        part = dictionaries[dim.dictionary].select(F.lit(family.name).alias("_family"), F.lit(label).alias("_dimension"),
-                                                   F.col("key").alias("_id"), F.col("value").alias("_value"))
-        values = part if values is None else values.union(part)
-    by_series = F.col("dimension").isin([label for _, label, dim in looked_up if dim.by_series])
-    sought = F.when(by_series, train_series("key")).otherwise(F.col("key"))
-    named = counts.join(values, (F.col("family") == F.col("_family")) & (F.col("dimension") == F.col("_dimension"))
-                        & (sought == F.col("_id")), "left")
-    totals = (named.groupBy(*by, "family", "dimension", F.coalesce("_value", "key").alias("key"))
-              .agg(*[F.sum(name).alias(name) for name in COUNTS]))
+    named = look_up_keys(counts, [(family.name, label, dim) for family, label, dim in REPORTS], dictionaries)
+    totals = named.groupBy(*by, "family", "dimension", "key").agg(*[F.sum(name).alias(name) for name in COUNTS])
     metrics = (F.when(F.col("dimension") == DRIVER_VIOLATIONS, _metrics(ATP, option=True))
                .when(F.col("family") == ATP.name, _metrics(ATP)).when(F.col("family") == BALISE.name, _metrics(BALISE))
                .otherwise(_metrics(SIGNAL)))

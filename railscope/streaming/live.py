@@ -1,9 +1,10 @@
 """Live fault reports: all-time running totals per key from the raw record stream.
 
 A live report parses raw lines (no cleansing), derives its key like the batch
-report does (temperature and humidity read as decimals; lookups are
-stream-static joins against dictionaries read once at start), and keeps the
-totals in Spark's state store.  Each micro-batch upserts the changed keys'
+report does (temperature and humidity read as decimals) and keeps the totals in
+Spark's state store.  Reports by a looked-up value keep totals by ID; the
+dictionary is joined to those totals when they are published, never to streamed
+rows, and a changed dictionary takes effect at the next publication.  Each micro-batch upserts the changed keys'
 absolute totals into a ``VersionedTable`` and their fault counters (every
 metric except ``data_all``) into a counter table, so a restart from the
 checkpoint or a replayed batch leaves every total unchanged.
@@ -11,7 +12,7 @@ checkpoint or a replayed batch leaves every total unchanged.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,12 +21,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from railscope.functions.faults import ATP, BALISE, SIGNAL, FaultFamily
 from railscope.functions.parsing import event_millis
-from railscope.operators.fault_report import fault_report, rollup_rows
-from railscope.operators.lookup import sized_broadcast
+from railscope.operators.dictionary import SEPARATORS
+from railscope.operators.fault_report import fault_report, reaggregate, rollup_rows
+from railscope.operators.lookup import lookup
 from railscope.operators.records import drop_blank_lines, parse_records
-from railscope.plans.catalogue import DIMENSIONS, Dimension, live_key
+from railscope.plans.catalogue import DIMENSIONS, Dimension, look_up_keys
 from railscope.plans.reports import dictionary
-from railscope.session import checkpoint_root, work_dir
+from railscope.session import work_dir
 from railscope.sinks.counters import COUNTER_KEYS, COUNTER_SCHEMA, VersionedTable, counter_rows, few_files
 from railscope.schema import LINES_SCHEMA
 from railscope.streaming.sources import stream_lines_table
@@ -47,6 +49,11 @@ class LiveReport:
     def key(self) -> str:
         return self.dim.key
 
+    @property
+    def state_key(self) -> str:
+        """What the running totals are kept by: the key itself, or the ID that it is looked up for."""
+        return self.dim.id_col if self.dim.dictionary else self.dim.key
+
 
 def _live(family: FaultFamily, dimension: str, dim_name: str) -> LiveReport:
     return LiveReport(f"live_{family.name}_{dimension}", family, dimension, DIMENSIONS[dim_name])
@@ -78,22 +85,34 @@ LIVE_REPORTS: dict[str, LiveReport] = {r.name: r for r in (
 )}
 
 
-def static_dictionaries(spark: SparkSession, root: str, names: set[str]) -> dict[str, DataFrame]:
-    """Dictionaries for stream-static lookups, read once at start.
+class StoredDictionaries(Mapping):
+    """The dictionaries among the tables at ``root``, read anew each time one is asked for."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return dictionary(self.spark, self.root, name)
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(SEPARATORS)
+
+    def __len__(self) -> int:
+        return len(SEPARATORS)
 
-    Each is reduced to one row per key, checkpointed (so micro-batches never
-    re-read or re-parse the raw lines) and broadcast only when its counted
-    size allows.
-    """
-    checkpoint_root(spark)
-    return {name: sized_broadcast(dictionary(spark, root, name).checkpoint(eager=True)) for name in sorted(names)}
 
+def live_report(telemetry: DataFrame, report: LiveReport) -> DataFrame:
+    """Streaming aggregation of one live report (wide: state key, data_all, all_error, categories)."""
+    key = report.state_key if report.dim.dictionary else report.dim.expr("double")
+    return fault_report(telemetry, report.family, {report.state_key: key})
 
-def live_report(telemetry: DataFrame, report: LiveReport,
-                dictionaries: Mapping[str, DataFrame] | None = None) -> DataFrame:
-    """Streaming aggregation of one live report (wide: key, data_all, all_error, categories)."""
-    keyed = live_key(report.dim, dictionaries)(telemetry)
-    return fault_report(keyed, report.family, {report.key: report.key})
+
+def named_totals(totals: DataFrame, report: LiveReport, dictionaries: Mapping[str, DataFrame] | None) -> DataFrame:
+    """A live report's stored totals by its own key, with IDs looked up in the dictionary as it is now."""
+    if report.dim.dictionary is None:
+        return totals
+    keyed = lookup(totals, dictionaries[report.dim.dictionary], report.dim.id_col, report.key, by_series=report.dim.by_series)
+    return reaggregate(keyed, report.family, {report.key: report.key})
 
 
 def live_rollups(telemetry: DataFrame, family: FaultFamily = ATP, by: str = "bureau") -> DataFrame:
@@ -148,9 +167,9 @@ def start_totals(aggregated: DataFrame, store: VersionedTable, checkpoint: str,
 
 
 def report_schema(report: LiveReport) -> str:
-    """DDL schema of a live report's totals, used when nothing has arrived yet."""
-    cols = [report.key, "data_all", *report.family.metrics]
-    return ", ".join(f"{c} {'string' if c == report.key else 'bigint'}" for c in cols)
+    """DDL schema of a live report's stored totals, used when nothing has arrived yet."""
+    cols = [report.state_key, "data_all", *report.family.metrics]
+    return ", ".join(f"{c} {'string' if c == report.state_key else 'bigint'}" for c in cols)
 
 
 def run_live_report(spark: SparkSession, lines: DataFrame, report: LiveReport, base: str,
@@ -160,14 +179,24 @@ def run_live_report(spark: SparkSession, lines: DataFrame, report: LiveReport, b
     """Start one live report under folder ``base`` (checkpoint, totals, counters).
 
     ``counter_sink`` optionally publishes the counters elsewhere too, such as
-    a key-value hash through ``sinks.kv.counter_writer``.
+    a key-value hash through ``sinks.kv.counter_writer``.  ``dictionaries`` is asked for a dictionary at every
+    publication, so one that reads it anew (``StoredDictionaries``) lets changes take effect.
     """
-    aggregated = live_report(parse_records(lines), report, dictionaries)
-    store = VersionedTable(f"{base}/totals", [report.key])
+    aggregated = live_report(parse_records(lines), report)
+    store = VersionedTable(f"{base}/totals", [report.state_key])
     counters = VersionedTable(f"{base}/counters", COUNTER_KEYS)
 
     def to_counters(batch: DataFrame) -> DataFrame:
-        return counter_rows(batch, report.family.name, report.dimension, report.key, report.family.metrics)
+        def rows(totals: DataFrame) -> DataFrame:
+            return counter_rows(totals, report.family.name, report.dimension, report.key, report.family.metrics)
+
+        if report.dim.dictionary is None:
+            return rows(batch)
+        spark = batch.sparkSession
+        now = rows(named_totals(store.read(spark), report, dictionaries))
+        # Keys that the dictionary no longer gives are counted under others now.
+        gone = counters.read(spark, COUNTER_SCHEMA).join(now, list(COUNTER_KEYS), "left_anti")
+        return now.unionByName(gone.withColumn("value", F.lit(0).cast("bigint")))
 
     q = start_totals(aggregated, store, f"{base}/checkpoint", counters, to_counters, trigger, report.name,
                      counter_sink)
@@ -177,42 +206,31 @@ def run_live_report(spark: SparkSession, lines: DataFrame, report: LiveReport, b
 def live_report_totals(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Run live report ``name`` over the landed-lines table until caught up; return its final totals."""
     report = LIVE_REPORTS[name]
-    dicts = static_dictionaries(spark, root, {report.dim.dictionary} if report.dim.dictionary else set())
+    dicts = StoredDictionaries(spark, root)
     base = work_dir(spark, name)
     q, store, _ = run_live_report(spark, stream_lines_table(spark, root), report, base, dicts, CATCH_UP_TRIGGER)
     q.awaitTermination()
     cols = [report.key, "data_all", *report.family.metrics]
-    return store.read(spark, report_schema(report)).select(*cols)
+    return named_totals(store.read(spark, report_schema(report)), report, dicts).select(*cols)
 
 
 # One query for every live report's counters.
 
-def counter_stream(telemetry: DataFrame, dictionaries: Mapping[str, DataFrame],
-                   reports: Mapping[str, LiveReport] = LIVE_REPORTS) -> DataFrame:
+def counter_stream(telemetry: DataFrame, reports: Mapping[str, LiveReport] = LIVE_REPORTS) -> DataFrame:
     """Every live report's fault counters from one stream and one aggregation.
 
-    Each row is looked up once per dictionary, then fanned out to one
-    (family, dimension, key) element per report; one streaming aggregation
-    counts them and the result is unpivoted to ``(family, dimension, key,
-    metric, value)`` with each family's own metrics.
+    Each row is fanned out to one (family, dimension, key) element per
+    report; one streaming aggregation counts them and the result is unpivoted
+    to ``(family, dimension, key, metric, value)`` with each family's own
+    metrics.  Reports by a looked-up value have IDs as keys; see ``named_counters``.
     """
-    keyed = telemetry
-    for report in reports.values():
-        if report.dim.dictionary and report.key + "__" + report.dim.dictionary not in keyed.columns:
-            keyed = live_key(report.dim, dictionaries)(keyed).withColumnRenamed(
-                report.key, report.key + "__" + report.dim.dictionary)
     # Each key, fault flag and category is computed once per row, before the fan-out.
-    key_cols: dict[str, Column] = {}
-    for report in reports.values():
-        if report.dim.dictionary:
-            key_cols[f"_k_{report.dim.name}"] = F.col(report.key + "__" + report.dim.dictionary)
-        else:
-            key_cols[f"_k_{report.dim.name}"] = report.dim.expr("double")
+    key_cols = {f"_k_{r.dim.name}": F.col(r.dim.id_col) if r.dim.dictionary else r.dim.expr("double") for r in reports.values()}
     families = {r.family.name: r.family for r in reports.values()}
     fam_cols = []
     for fam in families.values():
         fam_cols += [fam.has_fault().alias(f"_fault_{fam.name}"), fam.category_code().alias(f"_cat_{fam.name}")]
-    staged = keyed.select(*[c.cast("string").alias(n) for n, c in key_cols.items()], *fam_cols)
+    staged = telemetry.select(*[c.cast("string").alias(n) for n, c in key_cols.items()], *fam_cols)
     elements = [F.struct(F.lit(r.family.name).alias("family"), F.lit(r.dimension).alias("dimension"),
                          F.col(f"_k_{r.dim.name}").alias("key"), F.col(f"_fault_{r.family.name}").alias("fault"),
                          F.col(f"_cat_{r.family.name}").alias("cat"))
@@ -235,16 +253,21 @@ def counter_stream(telemetry: DataFrame, dictionaries: Mapping[str, DataFrame],
             .select("family", "dimension", "key", "_m.metric", "_m.value"))
 
 
+def named_counters(counters: DataFrame, dictionaries: Mapping[str, DataFrame],
+                   reports: Mapping[str, LiveReport] = LIVE_REPORTS) -> DataFrame:
+    """Counters of all live reports by the reports' own keys, with IDs looked up in the dictionaries as they are now."""
+    named = look_up_keys(counters, [(r.family.name, r.dimension, r.dim) for r in reports.values()], dictionaries)
+    return named.groupBy(*COUNTER_KEYS).agg(F.sum("value").alias("value"))
+
+
 def live_fault_counter_totals(spark: SparkSession, root: str) -> DataFrame:
     """Run the all-reports counter query over the landed-lines table; return the counter table."""
-    names = {r.dim.dictionary for r in LIVE_REPORTS.values() if r.dim.dictionary}
-    dicts = static_dictionaries(spark, root, names)
     base = work_dir(spark, "live_fault_counters")
     counters = VersionedTable(f"{base}/counters", COUNTER_KEYS)
-    stream = counter_stream(parse_records(stream_lines_table(spark, root)), dicts)
+    stream = counter_stream(parse_records(stream_lines_table(spark, root)))
     q = start_totals(stream, counters, f"{base}/checkpoint", trigger=CATCH_UP_TRIGGER, name="live_fault_counters")
     q.awaitTermination()
-    return counters.read(spark, COUNTER_SCHEMA)
+    return named_counters(counters.read(spark, COUNTER_SCHEMA), StoredDictionaries(spark, root))
 
 
 # Time rollups on the stream.

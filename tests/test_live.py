@@ -48,14 +48,35 @@ def test_watermarked_windows_equal_batch_minutes_when_nothing_is_late(spark, sf0
     assert got == want
 
 
-def test_live_report_with_dictionaries_past_the_broadcast_limit(spark, sf01, monkeypatch):
-    # Dictionaries that are not broadcast are joined to each micro-batch by a shuffle join.
-    import railscope.streaming.live as streaming_live
-
-    monkeypatch.setattr(streaming_live, "sized_broadcast", lambda dim: dim)
+def test_live_report_with_dictionaries_past_the_broadcast_limit(spark, sf01):
+    # Dictionaries that are not broadcast are joined to the stored totals by a shuffle join.
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         assert_matches(live.live_atp_by_build_date(spark, sf01), sf01, check_sql("live_atp_by_build_date"))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_a_changed_dictionary_takes_effect_at_the_next_publication(spark, tmp_path):
+    from railscope.schema import LINES_SCHEMA
+    from railscope.streaming.live import CATCH_UP_TRIGGER, named_totals, run_live_report
+    from tests.rows import line
+
+    report, source, base = LIVE_REPORTS["live_atp_by_build_date"], tmp_path / "in", str(tmp_path / "run")
+    source.mkdir()
+    stream = spark.readStream.schema(LINES_SCHEMA).option("recursiveFileLookup", "true").parquet(str(source))
+
+    def deliver(months, *trains):
+        """Counters that aren't 0, and the report, after one more delivery under the dictionary ``months``."""
+        rows = [("/a", i, line({"train_id": train, "atp_error": "x"})) for i, train in enumerate(trains)]
+        spark.createDataFrame(rows, LINES_SCHEMA).coalesce(1).write.parquet(str(source / str(len(list(source.iterdir())))))
+        dictionaries = {"train_build": spark.createDataFrame(months, "key string, value string")}
+        query, store, counters = run_live_report(spark, stream, report, base, dictionaries, CATCH_UP_TRIGGER)
+        query.awaitTermination()
+        counted = {row.key: row.value for row in counters.read(spark).where("metric = 'all_error' and value > 0").collect()}
+        assert counted == {row.build_date: row.all_error for row in named_totals(store.read(spark), report, dictionaries).collect()}
+        return counted
+
+    assert deliver([("1", "2013-05")], "1", "2", "2") == {"2013-05": 1, "2": 2}
+    assert deliver([("1", "2013-05"), ("2", "2013-05")], "3") == {"2013-05": 3, "3": 1}
