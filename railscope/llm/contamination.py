@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from railscope.llm.storage import stored
+from railscope.llm.storage import free_name, stored
 from railscope.session import ship_package
 
 PASSAGE_WORDS = 13
@@ -107,27 +107,40 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, name: str = "passages")
     characters of the original text, so ``substring(text, start + 1, end - start)`` is the passage as written.
     A text is contaminated if at least one word in twenty lies inside passages.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
-    parts = _parts(benchmark)
-    for number, part in enumerate(parts):
-        items = [(str(row.item_id), row.text) for row in part.select("item_id", "text").collect()]
-        shared = spark.sparkContext.broadcast(items)
-
-        @F.arrow_udf(FOUND)
-        def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            found = automaton(shared.value)
-            for texts in batches:
-                rows = [search(text, found) for text in texts.cast(pa.large_binary()).to_pylist()]
-                yield pa.StructArray.from_arrays(
-                    [pa.array([row[0] for row in rows], pa.int64()),
-                     pa.array([row[1] for row in rows], pa.list_(SPAN)),
-                     pa.array([sorted(row[2]) for row in rows], pa.list_(pa.string()))], ["n_words", "spans", "items"])
-
-        docs = docs.withColumn(f"{name}_{number}", scan("text"))
-        if len(parts) > 1:
-            docs = stored(docs, "passages")
-    return _summed(docs, name, len(parts))
+    ship_package(docs.sparkSession)
+    parts = [scanner(part) for part in _parts(benchmark)]
+    if len(parts) == 1:
+        return _judged(docs.withColumn(name, parts[0]("text")), name)
+    # The texts are written once with a row number, and each part adds its findings only.
+    row = free_name(docs, "passages_row")
+    docs = stored(docs.withColumn(row, F.monotonically_increasing_id()), "passages-texts")
+    found = stored(docs.select(row, parts[0]("text").alias("found")).select(row, "found.*"), "passages")
+    for part in parts[1:]:
+        more = docs.select(row, part("text").alias("found")).select(row, "found.*").where(F.size("items") > 0)
+        found = found.union(stored(more, "passages"))
+    joined = found.groupBy(row).agg(F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"),
+                                    F.flatten(F.collect_list("items")).alias("items"))
+    merged = joined.select(F.col(row).alias("of"), F.struct(
+        "n_words", _merged("spans").alias("spans"), F.sort_array(F.array_distinct("items")).alias("items")).alias(name))
+    return _judged(docs.join(merged, docs[row] == merged["of"]).drop(row, merged["of"]), name)
+
+
+def scanner(benchmark: DataFrame):
+    """A column function that searches texts for the passages of these benchmark items."""
+    items = [(str(row.item_id), row.text) for row in benchmark.select("item_id", "text").collect()]
+    shared = benchmark.sparkSession.sparkContext.broadcast(items)
+
+    @F.arrow_udf(FOUND)
+    def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        found = automaton(shared.value)
+        for texts in batches:
+            rows = [search(text, found) for text in texts.cast(pa.large_binary()).to_pylist()]
+            yield pa.StructArray.from_arrays(
+                [pa.array([row[0] for row in rows], pa.int64()),
+                 pa.array([row[1] for row in rows], pa.list_(SPAN)),
+                 pa.array([sorted(row[2]) for row in rows], pa.list_(pa.string()))], ["n_words", "spans", "items"])
+
+    return scan
 
 
 @F.arrow_udf(SPANS)
@@ -145,17 +158,12 @@ def _merged(spans: pa.Array) -> pa.Array:
     return pa.array(out, pa.list_(SPAN))
 
 
-def _summed(docs: DataFrame, name: str, parts: int) -> DataFrame:
-    found = [F.col(f"{name}_{part}") for part in range(parts)]
-    words = found[0]["n_words"]
-    items = F.sort_array(F.array_distinct(F.flatten(F.array(*[part["items"] for part in found]))))
-    spans = found[0]["spans"] if parts == 1 else _merged(F.flatten(F.array(*[part["spans"] for part in found])))
-    summed = docs.withColumn(name, F.struct(words.alias("n_words"), items.alias("items"), spans.alias("spans")))
+def _judged(docs: DataFrame, name: str) -> DataFrame:
+    """Add the number of words inside passages, and whether they are too many."""
     hit = F.aggregate(F.col(name)["spans"], F.lit(0).cast("long"), lambda sum_, span: sum_ + span["end_word"] - span["first_word"])
-    summed = summed.withColumn(name, F.col(name).withField("n_hit", hit))
+    counted = docs.withColumn(name, F.col(name).withField("n_hit", hit))
     contaminated = (F.col(name)["n_hit"] > 0) & (20 * F.col(name)["n_hit"] >= F.col(name)["n_words"])
-    return summed.withColumn(name, F.col(name).withField("contaminated", contaminated)) \
-        .drop(*[f"{name}_{part}" for part in range(parts)])
+    return counted.withColumn(name, F.col(name).withField("contaminated", contaminated))
 
 
 def item_digest(items: Column) -> Column:
@@ -172,7 +180,5 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def decontaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that aren't contaminated, with their own columns."""
-    name = "passages"
-    while any(column.lower().startswith(name) for column in docs.columns):
-        name += "_"
+    name = free_name(docs, "passages")
     return find_passages(docs, benchmark, name).where(~F.col(name)["contaminated"]).select(*docs.columns)

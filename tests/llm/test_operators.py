@@ -258,8 +258,52 @@ def test_empty_tables(docs):
         assert frame.count() == 0
 
 
-def test_pipeline_stages_keep_the_columns(spark, docs, sf001):
+def test_pipeline_keeps_the_expected_documents(spark, tmp_path):
+    # Made-up corpus: invented words, one invented insult, copies, and a made-up benchmark.
+    pick = random.Random(17)
+    words = ["".join(pick.choices("abcdefgh", k=6)) for _ in range(4000)]
+
+    def prose(count=80):
+        return " ".join(pick.choices(words, k=count))
+
+    item = prose(30)
+    clean = [prose() for _ in range(60)]
+    toxic = [f"{prose()} glorp {prose()}" for _ in range(60)]
+    texts = [*clean, *toxic, clean[3], clean[3] + " more", f"{prose()} {item}", f"{item} {item}", None, ""]
+    source = ["b" if i % 2 else "a" for i in range(len(texts))]
+    docs = spark.createDataFrame([(i, text, source[i], "own", 1) for i, text in enumerate(texts)],
+                                 "doc_id long, text string, source string, mix_plan string, passages int").repartition(3)
+    root = str(tmp_path)
+    docs.write.parquet(f"{root}/documents.parquet")
+    spark.createDataFrame([(i, 1, int(i >= 60)) for i in range(120)], "doc_id long, quality int, toxic int").write.parquet(f"{root}/labels.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{root}/benchmark.parquet")
+
+    kept = {}
     for name, stage in corpus_pipeline.STAGES:
-        kept = stage(spark, docs, sf001)
-        assert kept.columns[: len(docs.columns)] == docs.columns or name == "sharding"
-        assert kept.count() > 0
+        docs = stage(spark, docs, root)
+        assert docs.columns == ["doc_id", "text", "source", "mix_plan", "passages", *(["shard"] if name == "sharding" else [])]
+        docs = docs.cache()
+        kept[name] = Counter(row.doc_id for row in docs.collect())
+    everything = Counter(range(len(texts)))
+    without_toxic = everything - Counter(range(60, 120))
+    assert kept["toxicity"] == without_toxic
+    assert kept["near duplicates"] == without_toxic - Counter([120, 121])
+    assert kept["decontamination"] == without_toxic - Counter([120, 121, 122, 123])
+    taken = {row.doc_id: row.taken // max(1, row.size) for row in mixing.mixture(
+        spark.createDataFrame([(i, texts[i], source[i]) for i in kept["decontamination"]], "doc_id long, text string, source string")).collect()}
+    assert {i: kept["mixing"][i] for i in taken if texts[i]} == {i: n for i, n in taken.items() if texts[i]}
+    assert kept["sharding"] == kept["mixing"] and docs.select("shard").distinct().count() == 8
+
+
+def test_pipeline_runs_on_odd_rows(spark, docs, sf001):
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs, sf001).count() > 0
+
+
+def test_no_documents_at_all(spark, docs, sf001):
+    none = docs.limit(0)
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, none, sf001).count() == 0
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    assert toxicity.toxicity_report(docs, labels).where("toxic").count() == 0
+    assert quality.quality_report(none, labels).count() == 0
