@@ -34,12 +34,16 @@ def _order(order: tuple[str, ...]) -> Column:
     return F.struct(*[F.col(c) for c in order])
 
 
+def read_dictionary_entries(lines: DataFrame, sep: str = "|", order: tuple[str, ...] = DEFAULT_ORDER) -> DataFrame:
+    """``(key, value, place)`` of each line with at least two fields; ``place`` orders the lines."""
+    return (lines.select(_fields(sep).alias("_f"), _order(order).alias("place"))
+            .where(F.size("_f") >= 2)
+            .select(F.get("_f", 0).alias("key"), F.get("_f", 1).alias("value"), "place"))
+
+
 def read_dictionary(lines: DataFrame, sep: str = "|", order: tuple[str, ...] = DEFAULT_ORDER) -> DataFrame:
     """``(key, value)`` from the first two fields of lines with at least two; the last line per key wins."""
-    staged = (lines.select(_fields(sep).alias("_f"), _order(order).alias("_o"))
-              .where(F.size("_f") >= 2)
-              .select(F.get("_f", 0).alias("key"), F.get("_f", 1).alias("value"), "_o"))
-    return staged.groupBy("key").agg(F.max_by("value", "_o").alias("value"))
+    return read_dictionary_entries(lines, sep, order).groupBy("key").agg(F.max_by("value", "place").alias("value"))
 
 
 def read_dictionary_pairs(lines: DataFrame, sep: str = "|") -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from railscope.plans import cleansed, connectors, incremental, ingest, live, profiles, reports, sequences, sql_reports, wire
+from railscope.plans import cleansed, connectors, findings, incremental, ingest, live, profiles, reports, sequences, sql_reports, wire
 
 _REPORTS = (
     "atp_by_bureau", "atp_by_type", "atp_by_train", "atp_by_speed", "atp_by_temperature",
@@ -39,6 +39,8 @@ JOBS = {
     **{name: getattr(live, name) for name in dir(live) if name.startswith("live_") or name == "stream_log_landing"},
     "alarm_train_state": sequences.alarm_train_state,
     "train_fault_episodes": sequences.train_fault_episodes,
+    **{name: getattr(findings, name) for name in (
+        "forecast_system_failures", "trackside_or_train_faults", "fault_precursors", "audit_build_months")},
     "continuous_cleansing": live.continuous_cleansing,
     "cleansed_reports": cleansed.cleansed_reports,
     "report_counts_by_file": incremental.report_counts_by_file,
