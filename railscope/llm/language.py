@@ -23,10 +23,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railscope.llm.hashing import slices
+from railscope.llm.samples import short_enough
 from railscope.llm.storage import stored
 from railscope.session import ship_package
 
-#: Texts that the language models are fitted on at most.
+#: Texts that the language models are fitted on at most. Those longer than ``samples.LONGEST_TEXT`` are left out.
 TRAINING_TEXTS = 4000
 
 #: Trigrams overlap and repeat, so each counts as this part of an independent observation.
@@ -89,7 +90,7 @@ def identify_languages(pages: DataFrame, texts: DataFrame) -> DataFrame:
     ship_package(spark)
     chosen = texts.where("lang is not null and text is not null").select("doc_id", "lang") \
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_TEXTS)
-    sample = texts.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "lang").toPandas()
+    sample = texts.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "lang").where(short_enough(F.col("text"))).toPandas()
     names, model = fit_models([(text or "").encode() for text in sample["text"]], list(sample["lang"]))
     shared = spark.sparkContext.broadcast(model)
     count = len(names)

@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railscope.llm.hashing import prefix_hashes, slices, substring_hashes
-from railscope.llm.samples import held_out, labelled_sample
+from railscope.llm.samples import held_out, labelled_sample, short_enough
 from railscope.session import ship_package
 
-#: Labelled documents that the field is fitted on at most.
+#: Labelled documents that the field is fitted on at most. Those longer than ``samples.LONGEST_TEXT`` are left out.
 TRAINING_DOCUMENTS = 3000
 GOOD_SCORE = 0.3
 
@@ -178,7 +178,7 @@ def quality_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Quality score of every document; ``labels`` has ``doc_id`` and ``quality`` (1: good) for some of them."""
     spark = docs.sparkSession
     ship_package(spark)
-    sample = labelled_sample(docs, labels, "quality", TRAINING_DOCUMENTS).toPandas()
+    sample = labelled_sample(docs, labels, "quality", TRAINING_DOCUMENTS).where(short_enough(F.col("text"))).toPandas()
     field = fit_field([(text or "").encode() for text in sample["text"]], sample["label"].to_numpy(dtype=float))
 
     @F.arrow_udf("double")

@@ -1,30 +1,26 @@
 """Quality rules: fixed limits on length and repetition, then distance from what a language's texts look like.
 
-Every text becomes a histogram of character classes and common words. The references are the summed histograms of all
-documents of a language. A text whose Jensen-Shannon distance from its language's reference is too large is rejected.
+Every text becomes a histogram of character classes and of its language's common words. Which words are common, and the
+references, the summed histograms of all documents of a language, are counted over the whole table. A text whose Jensen-Shannon distance from its language's reference is too large is rejected.
 Short texts say too little for that and are left to the fixed limits.
 
-Null texts have no words and fail the base rules. Without a language that has a word list and a reference, only the
-base rules decide. Everything runs on built-in functions in one pass over the texts.
+Null texts have no words and fail the base rules. Of documents without a language, only the base rules decide. Repeated rows
+count each time and get equal verdicts. Everything runs on built-in functions in two passes over the texts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railscope.llm.mixing import WORD
 from railscope.llm.storage import stored
+from railscope.operators.lookup import sized_broadcast
 
-#: Frequent function words of each language.
-COMMON_WORDS = {
-    "de": ("der", "die", "und", "das", "ist", "nicht", "mit", "den"),
-    "en": ("the", "of", "and", "to", "in", "is", "that", "was"),
-    "es": ("el", "los", "que", "del", "las", "por", "con", "una"),
-    "fr": ("le", "les", "et", "des", "est", "dans", "qui", "pour"),
-}
+#: Common words of each language in a histogram: those that most of its texts contain.
+COMMON_WORDS = 8
 
 #: Characters of each class, as the inside of a character class; all others, mostly lower-case letters, are the rest.
 CHARACTER_CLASSES = (r"\x20\x09-\x0D", r"\p{Lu}", r"\p{Nd}", r"#*$%&|<>", r".,;:!?'\"()\-")
@@ -86,23 +82,34 @@ def repeated_lines(text: Column) -> Column:
     return _let(lines, lambda held: F.size(held) - F.size(F.array_distinct(held))).cast("long")
 
 
-def text_measures(docs: DataFrame) -> DataFrame:
-    """Counts behind the base rules, and the histogram, of every document."""
+def common_words(docs: DataFrame) -> DataFrame:
+    """``lang`` and its ``usual_words``, the ``COMMON_WORDS`` that most texts of the language contain, ties by the word."""
+    held = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}]+"), F.lit(0)))
+    counts = docs.where("lang is not null").select("lang", F.explode(held).alias("word")).groupBy("lang", "word").count()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    best = counts.select("lang", "word", place.alias("place")).where(F.col("place") <= COMMON_WORDS)
+    return best.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("usual_words"))
+
+
+def text_measures(docs: DataFrame, usual: DataFrame) -> DataFrame:
+    """Counts behind the base rules, and the histogram, of every document; ``usual`` has the common words by ``lang``."""
     text = F.coalesce("text", F.lit(""))
-    every = [word for words in COMMON_WORDS.values() for word in words]
-    common = F.regexp_extract_all(F.lower(text), F.lit(rf"(?<![\p{{L}}\p{{M}}])({'|'.join(every)})(?![\p{{L}}\p{{M}}])"), 1)
+    # Words are letters only, so they need no quoting.
+    pattern = F.concat(F.lit(r"(?<![\p{L}\p{M}])("), F.array_join("usual_words", "|"), F.lit(r")(?![\p{L}\p{M}])"))
+    common = F.regexp_extract_all(F.lower(text), pattern, F.lit(1))
+    docs = docs.select("doc_id", "text", "lang").join(sized_broadcast(usual), "lang", "left")
     classes = [_count(text, characters) for characters in CHARACTER_CLASSES]
     counted = docs.select(
         "doc_id", "lang", F.length(text).cast("long").alias("n_chars"), F.array(*classes).alias("classes"),
-        F.regexp_extract_all(text, F.lit(WORD), F.lit(0)).alias("words"), common.alias("common"),
+        F.regexp_extract_all(text, F.lit(WORD), F.lit(0)).alias("words"), "usual_words", common.alias("common"),
         repeated_lines(text).alias("n_dup_lines"))
     return counted.select(
         "doc_id", "lang", F.size("words").cast("long").alias("n_words"), (F.col("n_chars") - F.col("classes")[0]).alias("word_chars"),
         F.col("classes")[3].alias("n_symbols"), "n_dup_lines", repeated_words(F.col("words")).alias("n_repeat_words"),
         F.array(*[F.col("classes")[i] for i in range(len(classes))],
                 F.col("n_chars") - sum(F.col("classes")[i] for i in range(len(classes)))).alias("characters"),
-        F.array(*[(F.size("common") - F.size(F.array_remove("common", word))).cast("long") for word in every],
-                F.size("words").cast("long") - F.size("common")).alias("common"))
+        F.concat(F.array(F.size("words").cast("long") - F.size("common")), F.transform("usual_words", lambda word: (
+            F.size("common") - F.size(F.array_remove("common", word))).cast("long"))).alias("common"))
 
 
 def divergence(left: Column, right: Column) -> Column:
@@ -120,15 +127,13 @@ def divergence(left: Column, right: Column) -> Column:
 
 def rule_report(docs: DataFrame) -> DataFrame:
     """Counts, verdict of the base rules and final verdict for every document (``doc_id``, ``text``, ``lang``)."""
-    measures = stored(text_measures(docs), "rule-measures")
+    measures = stored(text_measures(docs, stored(common_words(docs), "rule-words")), "rule-measures")
 
     def summed(name: str, bins: int) -> Column:
-        return F.array(*[F.sum(F.col(name)[i]) for i in range(bins)]).alias(f"usual_{name}")
+        return F.array(*[F.sum(F.get(name, F.lit(i))) for i in range(bins)]).alias(f"usual_{name}")
 
-    # One row for each language that has a word list.
-    usual = stored(measures.where(F.col("lang").isin(*COMMON_WORDS)).groupBy("lang").agg(
-        summed("characters", len(CHARACTER_CLASSES) + 1),
-        summed("common", sum(map(len, COMMON_WORDS.values())) + 1)), "rule-references")
+    usual = stored(measures.where("lang is not null").groupBy("lang").agg(
+        summed("characters", len(CHARACTER_CLASSES) + 1), summed("common", COMMON_WORDS + 1)), "rule-references")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     distance = F.greatest(divergence(F.col("characters"), F.col("usual_characters")),
                           divergence(F.col("common"), F.col("usual_common")))

@@ -6,6 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+#: Bytes of the longest text that is brought to the driver for fitting. With the number of texts, it bounds the sample's size.
+LONGEST_TEXT = 1 << 16
+
+
+def short_enough(text: Column) -> Column:
+    """Whether a text may be part of a sample that the driver holds. Null texts may."""
+    return F.coalesce(F.octet_length(text), F.lit(0)) <= LONGEST_TEXT
+
+
 def held_out(doc_id: Column) -> Column:
     """One document in five, by a checksum of its identifier, is kept from training."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
