@@ -6,16 +6,23 @@ Envelope fields: 1 message type (int32; 1 data, 2 heartbeat, 3 ack),
 the UTF-8 text of record position k-1, absent when empty.
 
 Spark has no built-in protobuf codec without its connector package, so
-decoding and encoding run as Arrow-batched pandas UDFs over message classes
-built from descriptors here; the filtering, flattening and joining around
-them stay Spark expressions.
+decoding runs as Arrow UDFs and encoding as a pandas UDF over message classes
+built from descriptors here; the filtering, flattening and joining around them
+stay Spark expressions.
+
+The decoders are declared non-deterministic only so that Spark calls them once
+per message: it would copy a deterministic call into the filter on its result
+and run a second set of Python workers for it.  Filters on other columns are
+therefore best put on the messages before they are decoded.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import lru_cache
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +31,7 @@ from railscope.schema import TELEMETRY_FIELDS
 from railscope.session import ship_package
 
 DATA_MESSAGE = 1
+SLICE_ROWS = 500
 
 ENVELOPE_TYPE = T.StructType([
     T.StructField("msg_type", T.IntegerType()),
@@ -33,6 +41,9 @@ ENVELOPE_TYPE = T.StructType([
     T.StructField("msg_name", T.StringType()),
     T.StructField("payload", T.BinaryType()),
 ])
+ENVELOPE_ARROW = pa.struct([("msg_type", pa.int32()), ("sys_type", pa.int64()), ("sent_at", pa.string()),
+                            ("from_app_id", pa.string()), ("msg_name", pa.string()), ("payload", pa.binary())])
+TEXTS_ARROW = pa.list_(pa.string())
 
 
 @lru_cache(maxsize=1)
@@ -56,6 +67,13 @@ def message_classes():
             message_factory.GetMessageClass(pool.FindMessageTypeByName("railscope.wire.Record")))
 
 
+def _decode_each(values: pa.Array, decode: Callable, arrow_type: pa.DataType) -> pa.Array:
+    """``decode`` applied to each value; only one slice of the batch is held as Python objects at a time."""
+    parts = [pa.array([decode(v) for v in values.slice(i, SLICE_ROWS).to_pylist()], arrow_type)
+             for i in range(0, len(values), SLICE_ROWS)]
+    return pa.concat_arrays(parts) if parts else pa.array([], arrow_type)
+
+
 def _decode_envelope(value) -> dict | None:
     envelope_cls, _ = message_classes()
     if value is None:
@@ -71,12 +89,13 @@ def _decode_envelope(value) -> dict | None:
         return None
 
 
-@F.pandas_udf(ENVELOPE_TYPE)
-def decode_envelope(values: pd.Series) -> pd.DataFrame:
+@F.arrow_udf(ENVELOPE_TYPE)
+def decode_envelope(values: pa.Array) -> pa.Array:
     """Decode envelopes; an undecodable or NULL value gives a NULL struct."""
-    rows = [_decode_envelope(v) for v in values]
-    out = pd.DataFrame([r or {} for r in rows], columns=[f.name for f in ENVELOPE_TYPE.fields])
-    return out.astype(object).where(out.notna(), None)
+    return _decode_each(values, _decode_envelope, ENVELOPE_ARROW)
+
+
+decode_envelope = decode_envelope.asNondeterministic()
 
 
 def _decode_record(payload) -> list | None:
@@ -91,10 +110,13 @@ def _decode_record(payload) -> list | None:
         return None
 
 
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def decode_record(payloads: pd.Series) -> pd.Series:
+@F.arrow_udf(T.ArrayType(T.StringType()))
+def decode_record(payloads: pa.Array) -> pa.Array:
     """Decode payloads to their 55 texts (absent fields are ''); undecodable gives NULL."""
-    return pd.Series([_decode_record(p) for p in payloads], dtype=object)
+    return _decode_each(payloads, _decode_record, TEXTS_ARROW)
+
+
+decode_record = decode_record.asNondeterministic()
 
 
 def _encode(row) -> bytes:
@@ -116,10 +138,13 @@ def _decode_message_record(value) -> list | None:
     return _decode_record(env["payload"])
 
 
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def decode_message_record(values: pd.Series) -> pd.Series:
+@F.arrow_udf(T.ArrayType(T.StringType()))
+def decode_message_record(values: pa.Array) -> pa.Array:
     """Envelope and payload in one pass: the 55 texts of a data message, or NULL."""
-    return pd.Series([_decode_message_record(v) for v in values], dtype=object)
+    return _decode_each(values, _decode_message_record, TEXTS_ARROW)
+
+
+decode_message_record = decode_message_record.asNondeterministic()
 
 
 def message_records(messages: DataFrame, value_col: str = "value",

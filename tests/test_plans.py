@@ -6,7 +6,7 @@ import pytest
 
 from railscope.operators.cleanse import cleanse
 from railscope.operators.records import parse_records
-from railscope.plans import ingest, profiles, reports, sequences
+from railscope.plans import ingest, profiles, reports, sequences, wire
 
 
 def plan(df) -> str:
@@ -78,3 +78,9 @@ def test_attribute_tags_scan_telemetry_once(spark, sf01):
     df.collect()
     final = plan(df).split("Initial Plan")[0]
     assert len(re.findall(r"FileScan parquet \S*\[[^\]]*driver_id", final)) == 1
+
+
+@pytest.mark.parametrize("name", ["decode_wire_envelopes", "wire_telemetry", "ingest_wire_messages"])
+def test_wire_messages_are_decoded_once(spark, sf001, name):
+    text = plan(getattr(wire, name)(spark, sf001))
+    assert text.count("ArrowEvalPython") == 1, text
